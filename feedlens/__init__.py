@@ -15,5 +15,13 @@ Layout:
     jobs        one entry point per job, taking (spark, data_dir)
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that run on executors (pandas UDFs, grouped-map functions) are
+# shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.settings import parse_run_settings, valid_runs
-from .operators import tracking, volume
+from .operators import terms, tracking, volume
 from .sources.tables import read_table
 
 
@@ -90,3 +90,110 @@ def arrival_time_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.late_row_audit(_posts(spark, data_dir))
+
+
+# ---------------------------------------------------------------- keywords and hashtags
+
+def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stop_words")
+
+
+def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.normalize_posts(_posts(spark, data_dir))
+
+
+def keyword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.keyword_tokens(_posts(spark, data_dir))
+
+
+def hashtag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.hashtag_tokens(_posts(spark, data_dir))
+
+
+def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.remove_stop_words(terms.keyword_tokens(_posts(spark, data_dir)),
+                                   _stop_words(spark, data_dir)).select("post_id", "pos", "term")
+
+
+def _keyword_tokens_of_runs(spark, data_dir, rp=None):
+    rp = rp if rp is not None else _run_posts(spark, data_dir)
+    return terms.run_keyword_tokens(rp, _stop_words(spark, data_dir))
+
+
+def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.term_counts(_keyword_tokens_of_runs(spark, data_dir))
+
+
+def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.term_counts(terms.run_hashtag_tokens(_run_posts(spark, data_dir)))
+
+
+def window_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.window_top(keyword_counts(spark, data_dir))
+
+
+def window_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.window_top(hashtag_counts(spark, data_dir))
+
+
+def window_rankings(spark: SparkSession, data_dir: str, rp=None) -> DataFrame:
+    """Per-window top keywords and hashtags of every run, tagged by kind."""
+    rp = rp if rp is not None else _run_posts(spark, data_dir)
+    kw = terms.window_top(terms.term_counts(_keyword_tokens_of_runs(spark, data_dir, rp)))
+    ht = terms.window_top(terms.term_counts(terms.run_hashtag_tokens(rp)))
+    return terms.tag_kind(kw, "keyword").unionByName(terms.tag_kind(ht, "hashtag"))
+
+
+def exclude_tracked_term(spark: SparkSession, data_dir: str, rp=None) -> DataFrame:
+    return terms.exclude_tracked_term(window_rankings(spark, data_dir, rp), _runs(spark, data_dir))
+
+
+def merge_term_counts(spark: SparkSession, data_dir: str, rp=None) -> DataFrame:
+    return terms.merge_term_counts(exclude_tracked_term(spark, data_dir, rp))
+
+
+def related_keywords(spark: SparkSession, data_dir: str, rp=None) -> DataFrame:
+    return terms.related_terms(merge_term_counts(spark, data_dir, rp), "keyword", "keyword")
+
+
+def related_hashtags(spark: SparkSession, data_dir: str, rp=None) -> DataFrame:
+    return terms.related_terms(merge_term_counts(spark, data_dir, rp), "hashtag", "hashtag")
+
+
+def related_keywords_exact(spark: SparkSession, data_dir: str, rp=None) -> DataFrame:
+    return terms.exact_related_terms(_keyword_tokens_of_runs(spark, data_dir, rp),
+                                     _runs(spark, data_dir), "keyword", "keyword")
+
+
+def related_hashtags_exact(spark: SparkSession, data_dir: str, rp=None) -> DataFrame:
+    rp = rp if rp is not None else _run_posts(spark, data_dir)
+    return terms.exact_related_terms(terms.run_hashtag_tokens(rp), _runs(spark, data_dir),
+                                     "hashtag", "hashtag")
+
+
+def keyword_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    rp = _run_posts(spark, data_dir)
+    toks = _keyword_tokens_of_runs(spark, data_dir, rp)
+    top = related_keywords_exact(spark, data_dir, rp)
+    return terms.term_timeline(toks, top, _runs(spark, data_dir), "keyword")
+
+
+def hashtag_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    rp = _run_posts(spark, data_dir)
+    toks = terms.run_hashtag_tokens(rp)
+    top = related_hashtags_exact(spark, data_dir, rp)
+    return terms.term_timeline(toks, top, _runs(spark, data_dir), "hashtag")
+
+
+def running_related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    excluded = exclude_tracked_term(spark, data_dir).where(F.col("kind") == "hashtag")
+    return terms.running_related(excluded, _runs(spark, data_dir))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    rp = _run_posts(spark, data_dir)
+    runs = _runs(spark, data_dir)
+    merged = merge_term_counts(spark, data_dir, rp)
+    return terms.run_summary(runs, volume.volume_timeline(rp, runs),
+                             terms.related_terms(merged, "keyword", "keyword"),
+                             terms.related_terms(merged, "hashtag", "hashtag"))

@@ -129,3 +129,121 @@ SELECT run_id,
        count(*) AS posts, count(DISTINCT user_name) AS authors
 FROM run_posts GROUP BY ALL
 """
+
+# White space and punctuation as in feedlens.functions.text, in RE2 syntax.
+_WS = r"'[\t-\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'"
+_KW_TERMS = ("list_filter(regexp_split_to_array(lower(translate(text, ',.!?:;\"@&()#-\\/+', '')), "
+             + _WS + "), lambda x: x <> '')")
+_HT_TERMS = ("list_transform(list_filter(list_transform(list_filter(regexp_split_to_array(text, "
+             + _WS + "), lambda x: x <> ''), lambda x: translate(x, ',.!?', '')), "
+             "lambda x: starts_with(x, '#')), lambda x: lower(x))")
+
+RUN_TERMS = RUN_POSTS + f"""
+, kw AS (
+  SELECT run_id, post_id, window_index, make_timestamp(ts_us - ts_us % window_us) AS window_start,
+         unnest({_KW_TERMS}) AS term
+  FROM run_posts
+), keywords AS (
+  SELECT * FROM kw WHERE term NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+), hashtags AS (
+  SELECT run_id, post_id, window_index, make_timestamp(ts_us - ts_us % window_us) AS window_start,
+         unnest({_HT_TERMS}) AS term
+  FROM run_posts
+), kcounts AS (
+  SELECT run_id, window_start, term, count(*) AS n FROM keywords GROUP BY ALL
+), hcounts AS (
+  SELECT run_id, window_start, term, count(*) AS n FROM hashtags GROUP BY ALL
+), tops AS (
+  SELECT run_id, window_start, 'keyword' AS kind, term, n,
+         CAST(row_number() OVER (PARTITION BY run_id, window_start ORDER BY n DESC, term) AS INT) AS rank
+  FROM kcounts
+  UNION ALL
+  SELECT run_id, window_start, 'hashtag', term, n,
+         CAST(row_number() OVER (PARTITION BY run_id, window_start ORDER BY n DESC, term) AS INT)
+  FROM hcounts
+), excluded AS (
+  SELECT t.* FROM tops t JOIN runs r USING (run_id)
+  WHERE t.rank <= 100
+    AND t.term <> CASE WHEN t.kind = 'hashtag' THEN '#' || r.word ELSE r.word END
+), merged AS (
+  SELECT run_id, kind, term, CAST(sum(n) AS BIGINT) AS total, count(*) AS windows
+  FROM excluded GROUP BY ALL
+)
+"""
+
+KEYWORD_COUNTS = RUN_TERMS + "SELECT * FROM kcounts"
+HASHTAG_COUNTS = RUN_TERMS + "SELECT * FROM hcounts"
+WINDOW_TOP_KEYWORDS = RUN_TERMS + \
+    "SELECT run_id, window_start, term, n, rank FROM tops WHERE kind = 'keyword' AND rank <= 100"
+WINDOW_TOP_HASHTAGS = RUN_TERMS + \
+    "SELECT run_id, window_start, term, n, rank FROM tops WHERE kind = 'hashtag' AND rank <= 100"
+EXCLUDE_TRACKED_TERM = RUN_TERMS + "SELECT * FROM excluded"
+MERGE_TERM_COUNTS = RUN_TERMS + "SELECT * FROM merged"
+_RELATED = """
+SELECT * FROM (
+  SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY total DESC, term) AS INT) AS rank,
+         term AS {kind}, total AS count
+  FROM merged WHERE kind = '{kind}') WHERE rank <= 9
+"""
+RELATED_KEYWORDS = RUN_TERMS + _RELATED.format(kind="keyword")
+RELATED_HASHTAGS = RUN_TERMS + _RELATED.format(kind="hashtag")
+RELATED_KEYWORDS_EXACT = RUN_TERMS + """
+SELECT * FROM (
+  SELECT k.run_id,
+         CAST(row_number() OVER (PARTITION BY k.run_id ORDER BY count(*) DESC, k.term) AS INT) AS rank,
+         k.term AS keyword, count(*) AS count
+  FROM keywords k JOIN runs r USING (run_id) WHERE k.term <> r.word GROUP BY k.run_id, k.term
+) WHERE rank <= 9
+"""
+RELATED_HASHTAGS_EXACT = RELATED_KEYWORDS_EXACT.replace("FROM keywords k", "FROM hashtags k") \
+    .replace("k.term <> r.word", "k.term <> '#' || r.word").replace("AS keyword", "AS hashtag")
+KEYWORD_TIMELINE = RELATED_KEYWORDS_EXACT.replace("SELECT * FROM (", ", top AS (SELECT * FROM (", 1) \
+    .rstrip() + """)
+, grid AS (
+  SELECT r.run_id, i, make_timestamp(r.from_us + i * r.window_us) AS window_start
+  FROM runs r, range(0, r.windows) t(i)
+)
+SELECT g.run_id, t.keyword, g.window_start,
+       (SELECT count(*) FROM keywords k
+         WHERE k.run_id = g.run_id AND k.term = t.keyword AND k.window_index = g.i) AS n
+FROM grid g JOIN top t USING (run_id)
+"""
+HASHTAG_TIMELINE = RELATED_HASHTAGS_EXACT.replace("SELECT * FROM (", ", top AS (SELECT * FROM (", 1) \
+    .rstrip() + """)
+, grid AS (
+  SELECT r.run_id, i, make_timestamp(r.from_us + i * r.window_us) AS window_start
+  FROM runs r, range(0, r.windows) t(i)
+)
+SELECT g.run_id, t.hashtag, g.window_start,
+       (SELECT count(*) FROM hashtags k
+         WHERE k.run_id = g.run_id AND k.term = t.hashtag AND k.window_index = g.i) AS n
+FROM grid g JOIN top t USING (run_id)
+"""
+RUN_SUMMARY = RUN_TERMS + """
+, tl AS (
+  SELECT r.run_id, i, (SELECT count(*) FROM run_posts p WHERE p.run_id = r.run_id AND p.window_index = i) AS n
+  FROM runs r, range(0, r.windows) t(i)
+), rk AS (
+  SELECT run_id, kind, total, row_number() OVER (PARTITION BY run_id, kind ORDER BY total DESC, term) AS rn
+  FROM merged
+)
+SELECT r.run_id, r.word, r.duration_s,
+       coalesce((SELECT max(n) FROM tl WHERE tl.run_id = r.run_id), 0) AS peak_window_posts,
+       coalesce((SELECT max(total) FROM rk WHERE rk.run_id = r.run_id AND kind = 'keyword' AND rn <= 9), 0)
+         AS peak_keyword,
+       coalesce((SELECT max(total) FROM rk WHERE rk.run_id = r.run_id AND kind = 'hashtag' AND rn <= 9), 0)
+         AS peak_hashtag
+FROM runs r
+"""
+NORMALIZE_POSTS = """
+SELECT post_id, lower(translate(any_value(text), ',.!?:;"@&()#-\\/+', '')) AS clean
+FROM feed_posts WHERE text IS NOT NULL GROUP BY post_id
+"""
+KEYWORD_TOKENS = f"""
+WITH p AS (SELECT post_id, any_value(text) AS text FROM feed_posts WHERE text IS NOT NULL GROUP BY post_id),
+t AS (SELECT post_id, {_KW_TERMS} AS terms FROM p)
+SELECT post_id, CAST(i - 1 AS INT) AS pos, terms[i] AS term FROM t, range(1, len(terms) + 1) r(i)
+"""
+HASHTAG_TOKENS = KEYWORD_TOKENS.replace(_KW_TERMS, _HT_TERMS)
+REMOVE_STOP_WORDS = KEYWORD_TOKENS.rstrip() + \
+    " WHERE terms[i] NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)"
