@@ -8,11 +8,14 @@ checkpoint folder named by the session (see ``feedlens.session``).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.settings import parse_run_settings, valid_runs
-from .operators import terms, tracking, volume
+from .operators import sentiment, terms, tracking, volume
+from .plans import training
+from .sources import corpus
 from .sources.tables import read_table
 
 
@@ -197,3 +200,138 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.run_summary(runs, volume.volume_timeline(rp, runs),
                              terms.related_terms(merged, "keyword", "keyword"),
                              terms.related_terms(merged, "hashtag", "hashtag"))
+
+
+# ---------------------------------------------------------------- corpus and sentiment model
+
+def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "corpus_lines")
+
+
+_SAVED_MODELS: dict[tuple[str, str], str] = {}
+
+
+def saved_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Train the sentiment model on the corpus of ``data_dir`` once per application
+    and return where it was saved."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _SAVED_MODELS:
+        path, _, _ = training.train_and_save(spark, _corpus(spark, data_dir))
+        _SAVED_MODELS[key] = path
+    return _SAVED_MODELS[key]
+
+
+def _model(spark: SparkSession, data_dir: str):
+    return PipelineModel.load(saved_model_path(spark, data_dir))
+
+
+def load_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.load_labeled_corpus(_corpus(spark, data_dir))
+
+
+def corpus_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.corpus_reject_counts(_corpus(spark, data_dir))
+
+
+def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.labelled_documents(_corpus(spark, data_dir))
+
+
+def model_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _docs(spark, data_dir).select("line_no", "tokens")
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _docs(spark, data_dir).select("line_no", "is_train")
+
+
+def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _docs(spark, data_dir).select("line_no", "label", "is_train", "tokens")
+
+
+def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary, path, _ = training.training_summary(spark, _corpus(spark, data_dir))
+    _SAVED_MODELS[(spark.sparkContext.applicationId, data_dir)] = path
+    return summary
+
+
+def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.hashed_term_frequencies(None, _docs(spark, data_dir))
+
+
+def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.class_priors(_model(spark, data_dir), _docs(spark, data_dir))
+
+
+def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.accuracy_report(_model(spark, data_dir), _docs(spark, data_dir))
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The model is saved by the training job and read back here; this job never
+    # touches the training rows.
+    loaded = PipelineModel.load(saved_model_path(spark, data_dir))
+    test = _docs(spark, data_dir).where(~F.col("is_train"))
+    return sentiment.predict(loaded, test, ["line_no"])
+
+
+def _vocabulary_inputs(spark, data_dir):
+    docs = _docs(spark, data_dir)
+    tf = sentiment.term_frequencies(docs)
+    m = sentiment.training_size(docs)
+    return docs, tf, m, sentiment.fit_idf(tf, m)
+
+
+def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _vocabulary_inputs(spark, data_dir)[3]
+
+
+def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs, tf, m, idf = _vocabulary_inputs(spark, data_dir)
+    return sentiment.tfidf_weights(tf, idf, m)
+
+
+def vocabulary_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs, tf, m, idf = _vocabulary_inputs(spark, data_dir)
+    return sentiment.vocabulary_naive_bayes(tf, idf, docs, m)
+
+
+def score_vocabulary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs, tf, m, idf = _vocabulary_inputs(spark, data_dir)
+    params = sentiment.vocabulary_naive_bayes(tf, idf, docs, m)
+    return sentiment.score_vocabulary_model(tf, idf, params, docs)
+
+
+# ---------------------------------------------------------------- sentiment of tracked posts
+
+def _predictions(spark, data_dir, rp=None):
+    rp = rp if rp is not None else _run_posts(spark, data_dir)
+    return sentiment.classify_run_posts(_model(spark, data_dir), rp)
+
+
+def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predictions(spark, data_dir).select("run_id", "post_id", "prediction")
+
+
+def positives_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.positives_per_window(_predictions(spark, data_dir))
+
+
+def sentiment_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.sentiment_ratio(_predictions(spark, data_dir), _runs(spark, data_dir))
+
+
+def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.sentiment_timeline(_predictions(spark, data_dir),
+                                        volume.period_grid(_runs(spark, data_dir)))
+
+
+def grouped_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.grouped_tfidf(_run_posts(spark, data_dir))
+
+
+def window_idf_sentiment_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    rp = _run_posts(spark, data_dir)
+    pred = sentiment.window_idf_predictions(_model(spark, data_dir),
+                                            sentiment.grouped_tfidf(rp), rp)
+    return sentiment.sentiment_ratio(pred, _runs(spark, data_dir))
