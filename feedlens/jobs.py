@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions.settings import parse_run_settings, valid_runs
 from .operators import sentiment, terms, tracking, volume
 from .plans import training
-from .sources import corpus
+from .sources import corpus, feed_json, framed
 from .sources.tables import read_table
 
 
@@ -335,3 +335,22 @@ def window_idf_sentiment_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = sentiment.window_idf_predictions(_model(spark, data_dir),
                                             sentiment.grouped_tfidf(rp), rp)
     return sentiment.sentiment_ratio(pred, _runs(spark, data_dir))
+
+
+# ---------------------------------------------------------------- raw feed and framed text
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_messages")
+
+
+def load_json_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_json.load_json_posts(_messages(spark, data_dir))
+
+
+def quarantine_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_json.quarantine_counts(_messages(spark, data_dir))
+
+
+def load_framed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return framed.load_framed_posts(read_table(spark, data_dir, "framed_chunks")) \
+        .drop("received_at")
