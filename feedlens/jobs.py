@@ -16,7 +16,9 @@ from .functions.settings import parse_run_settings, valid_runs
 from .operators import sentiment, terms, tracking, volume
 from .plans import training
 from .sources import corpus, feed_json, framed
-from .sources.tables import read_table
+from .session import new_location
+from .sources.tables import FEED_POSTS, read_table, stream_table
+from .streaming import feed, live
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -354,3 +356,71 @@ def quarantine_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_framed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return framed.load_framed_posts(read_table(spark, data_dir, "framed_chunks")) \
         .drop("received_at")
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+def _stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "feed_posts")
+
+
+def _run_stream(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def live_track_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = new_location(spark, "live-track")
+    _run_stream(live.start_window_counts(spark, _stream_posts(spark, data_dir),
+                                         _runs(spark, data_dir), f"{where}/windows",
+                                         f"{where}/checkpoint"))
+    return live.stored_window_counts(spark, f"{where}/windows")
+
+
+def _window_counts_for(spark, data_dir, tumbling: bool) -> DataFrame:
+    runs = _runs(spark, data_dir)
+    runs = runs.where(F.col("window_s") == F.col("slide_s")) if tumbling else \
+        runs.where(F.col("window_s") > F.col("slide_s"))
+    where = new_location(spark, "tumbling" if tumbling else "sliding")
+    _run_stream(live.start_window_counts(spark, _stream_posts(spark, data_dir), runs,
+                                         f"{where}/windows", f"{where}/checkpoint"))
+    return live.stored_window_counts(spark, f"{where}/windows")
+
+
+def stream_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _window_counts_for(spark, data_dir, True).drop("window_end")
+
+
+def stream_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _window_counts_for(spark, data_dir, False)
+
+
+def publish_window_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = new_location(spark, "rankings")
+    _run_stream(live.start_window_rankings(
+        spark, _stream_posts(spark, data_dir), _runs(spark, data_dir), _stop_words(spark, data_dir),
+        f"{where}/rankings", f"{where}/term-counts", f"{where}/checkpoint"))
+    return live.stored_rankings(spark, f"{where}/rankings")
+
+
+def score_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = new_location(spark, "scores")
+    _run_stream(live.start_scoring(spark, _stream_posts(spark, data_dir), _runs(spark, data_dir),
+                                   _model(spark, data_dir), f"{where}/predictions",
+                                   f"{where}/checkpoint"))
+    return spark.read.parquet(f"{where}/predictions")
+
+
+def read_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = new_location(spark, "post-stream")
+    _run_stream(feed.start_copy(_stream_posts(spark, data_dir), f"{where}/posts",
+                                f"{where}/checkpoint"))
+    return spark.read.schema(FEED_POSTS).parquet(f"{where}/posts")
+
+
+def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = new_location(spark, "dedupe")
+    _run_stream(feed.start_dedupe(_stream_posts(spark, data_dir), f"{where}/posts",
+                                  f"{where}/checkpoint"))
+    return spark.read.schema(FEED_POSTS).parquet(f"{where}/posts")

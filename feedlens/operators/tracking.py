@@ -97,6 +97,27 @@ def prefilter_posts(posts: DataFrame, summary, time_col: str = "ts") -> DataFram
     return posts.where(cond)
 
 
+def run_post_rows(posts: DataFrame, runs: DataFrame, time_col: str = "ts",
+                  summary=None) -> DataFrame:
+    """Matching (run, post row) pairs before repeated deliveries are collapsed:
+    word, language and (for event time) observation period checked.  Works on
+    batch and streaming posts alike."""
+    summary = summary or run_table_summary(runs)
+    pre = prefilter_posts(posts.select(*POST_COLUMNS), summary, time_col)
+    pairs = match_words(pre, runs.select(*RUN_COLUMNS, "languages", "pattern", "anchor"), summary)
+    pairs = pairs.where(F.array_contains("languages", F.col("lang"))).drop("languages", "pattern",
+                                                                          "anchor")
+    if time_col == "ts":
+        pairs = pairs.where((F.unix_micros("ts") >= F.col("from_us")) &
+                            (F.unix_micros("ts") < F.col("to_us")))
+    return pairs
+
+
+def with_period_index(rows: DataFrame, time_col: str = "ts") -> DataFrame:
+    return rows.withColumn("t", F.col(time_col)) \
+        .withColumn("window_index", period_index("t", "from_us", "window_us"))
+
+
 def run_posts(posts: DataFrame, runs: DataFrame, time_col: str = "ts") -> DataFrame:
     """Each valid run's posts, one row per (run_id, post_id).
 
@@ -105,27 +126,16 @@ def run_posts(posts: DataFrame, runs: DataFrame, time_col: str = "ts") -> DataFr
     Columns: run settings (RUN_COLUMNS) + post columns + ``t`` (the post's time)
     and ``window_index`` (0-based window of the observation period).
     """
-    summary = run_table_summary(runs)
-    pre = prefilter_posts(posts.select(*POST_COLUMNS), summary, time_col)
-    pairs = match_words(pre, runs.select(*RUN_COLUMNS, "languages", "pattern", "anchor"), summary)
-    pairs = pairs.where(F.array_contains("languages", F.col("lang")))
     keys = ["run_id", "post_id"]
-    if time_col == "ts":
-        pairs = pairs.where((F.unix_micros("ts") >= F.col("from_us")) &
-                            (F.unix_micros("ts") < F.col("to_us")))
-        one = (pairs.groupBy(*keys)
-               .agg(F.min("received_at").alias("received_at"),
-                    *[F.any_value(c).alias(c) for c in RUN_COLUMNS + POST_COLUMNS
-                      if c not in keys + ["received_at"]]))
-        one = one.withColumn("t", F.col("ts"))
-    else:
-        one = (pairs.groupBy(*keys)
-               .agg(F.min("received_at").alias("received_at"),
-                    *[F.any_value(c).alias(c) for c in RUN_COLUMNS + POST_COLUMNS
-                      if c not in keys + ["received_at"]]))
-        one = one.withColumn("t", F.col("received_at")).where(
-            (F.unix_micros("t") >= F.col("from_us")) & (F.unix_micros("t") < F.col("to_us")))
-    return one.withColumn("window_index", period_index("t", "from_us", "window_us"))
+    pairs = run_post_rows(posts, runs, time_col)
+    one = (pairs.groupBy(*keys)
+           .agg(F.min("received_at").alias("received_at"),
+                *[F.any_value(c).alias(c) for c in RUN_COLUMNS + POST_COLUMNS
+                  if c not in keys + ["received_at"]]))
+    if time_col != "ts":
+        one = one.where((F.unix_micros(time_col) >= F.col("from_us")) &
+                        (F.unix_micros(time_col) < F.col("to_us")))
+    return with_period_index(one, time_col)
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:

@@ -78,4 +78,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    # A glob naming the table (a single file or a folder of files), so the source
+    # lists the parent folder and picks up the table's files as they appear.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
