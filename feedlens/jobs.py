@@ -13,21 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.settings import parse_run_settings, valid_runs
-from .operators import sentiment, terms, tracking, volume
-from .plans import training
+from .operators import sentiment, sketches, terms, tracking, volume
+from .plans import ingest, report, training
 from .sources import corpus, feed_json, framed
-from .session import new_location
+from .session import apply_defaults, new_location
 from .sources.tables import FEED_POSTS, read_table, stream_table
-from .streaming import feed, live
+from .streaming import feed, framed_stream, live
 
 
 # ---------------------------------------------------------------- shared inputs
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_defaults(spark)
     return valid_runs(read_table(spark, data_dir, "tracking_runs"))
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_defaults(spark)
     return read_table(spark, data_dir, "feed_posts")
 
 
@@ -424,3 +426,99 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_stream(feed.start_dedupe(_stream_posts(spark, data_dir), f"{where}/posts",
                                   f"{where}/checkpoint"))
     return spark.read.schema(FEED_POSTS).parquet(f"{where}/posts")
+
+
+# ---------------------------------------------------------------- report tables
+
+def _report_parts(spark, data_dir):
+    runs = _runs(spark, data_dir)
+    parts = report.report_parts(_posts(spark, data_dir), runs, _stop_words(spark, data_dir),
+                                _model(spark, data_dir))
+    # The matched posts feed five branches of the report; keep them after the
+    # first pass instead of re-reading the feed for each.
+    parts["run_posts"].persist()
+    return parts, runs
+
+
+def write_report_tables(spark: SparkSession, data_dir: str, root: str | None = None):
+    """Compute and store the seven report tables; returns (manifest, root, parts, runs)."""
+    parts, runs = _report_parts(spark, data_dir)
+    root = root or new_location(spark, "report")
+    manifest = report.write_tables(spark, report.report_tables(parts, runs), runs, root)
+    return manifest, root, parts, runs
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_report_tables(spark, data_dir)[0]
+
+
+def track_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole tracking job: settings checked (skipped runs are listed by
+    validate_run_settings), report tables written, per-run totals returned."""
+    _, _, parts, runs = write_report_tables(spark, data_dir)
+    return report.run_totals(parts, runs)
+
+
+def read_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, root, _, _ = write_report_tables(spark, data_dir)
+    return report.read_table(spark, root, "counts")
+
+
+def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, root, _, _ = write_report_tables(spark, data_dir)
+    return report.export_json_records(spark, root, new_location(spark, "report-json"))
+
+
+def land_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_location(spark, "tracked-posts")
+    report.land_tracked_posts(_run_posts(spark, data_dir), root)
+    return spark.read.parquet(root).select("run_id", "post_id", "ts", "event_date", "user_name",
+                                           "lang", "text")
+
+
+# ---------------------------------------------------------------- approximate counts
+
+def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_authors(_run_posts(spark, data_dir))
+
+
+def approx_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    toks = _keyword_tokens_of_runs(spark, data_dir)
+    return sketches.count_min_estimates(toks, eps=0.001, delta=0.001)
+
+
+def approx_related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = _runs(spark, data_dir)
+    toks = terms.run_hashtag_tokens(_run_posts(spark, data_dir))
+    toks = toks.join(F.broadcast(runs.select("run_id", "word")), "run_id") \
+        .where(F.col("term") != F.concat(F.lit("#"), F.col("word"))).drop("word")
+    return sketches.approx_top_terms(toks, "hashtag")
+
+
+# ---------------------------------------------------------------- landing raw input
+
+def ingest_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw feed: rejected messages quarantined with their reason, posts
+    landed once per id, partitioned by event date."""
+    where = new_location(spark, "ingest-feed")
+    _run_stream(ingest.start_quarantine(stream_table(spark, data_dir, "feed_messages"),
+                                        f"{where}/quarantine", f"{where}/checkpoint-quarantine"))
+    _run_stream(ingest.start_landing(stream_table(spark, data_dir, "feed_messages"),
+                                     f"{where}/posts", f"{where}/checkpoint-posts"))
+    return ingest.read_landed(spark, f"{where}/posts")
+
+
+def ingest_framed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = new_location(spark, "ingest-framed")
+    ingest.land_framed_records(read_table(spark, data_dir, "framed_chunks"), f"{where}/records")
+    return spark.read.parquet(f"{where}/records").select(
+        "conn_id", "record_no", "received_at", "user_name", "text")
+
+
+def stream_framed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    where = new_location(spark, "framed-stream")
+    _run_stream(framed_stream.start(spark, stream_table(spark, data_dir, "framed_chunks"),
+                                    f"{where}/records", f"{where}/state",
+                                    f"{where}/checkpoint"))
+    return framed_stream.emitted(spark, f"{where}/records", f"{where}/state") \
+        .select("conn_id", "record_no", "user_name", "text")

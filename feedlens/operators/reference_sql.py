@@ -247,3 +247,53 @@ SELECT post_id, CAST(i - 1 AS INT) AS pos, terms[i] AS term FROM t, range(1, len
 HASHTAG_TOKENS = KEYWORD_TOKENS.replace(_KW_TERMS, _HT_TERMS)
 REMOVE_STOP_WORDS = KEYWORD_TOKENS.rstrip() + \
     " WHERE terms[i] NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)"
+
+LIVE_TRACK_STREAM = RUN_POSTS + r"""
+, win AS (
+  SELECT run_id, user_name, window_us,
+         ts_us - ts_us % slide_us - k * slide_us AS s
+  FROM run_posts, range(0, window_us // slide_us) t(k)
+)
+SELECT run_id, make_timestamp(s) AS window_start, make_timestamp(s + window_us) AS window_end,
+       count(*) AS posts, count(DISTINCT user_name) AS authors
+FROM win GROUP BY ALL
+"""
+STREAM_TUMBLING = RUN_POSTS + r"""
+SELECT run_id, make_timestamp(ts_us - ts_us % window_us) AS window_start,
+       count(*) AS posts, count(DISTINCT user_name) AS authors
+FROM run_posts WHERE window_s = slide_s GROUP BY ALL
+"""
+STREAM_SLIDING = LIVE_TRACK_STREAM.replace("FROM run_posts, range", "FROM run_posts, range") \
+    .replace("FROM win GROUP BY ALL",
+             "FROM win WHERE run_id IN (SELECT run_id FROM runs WHERE window_s > slide_s) GROUP BY ALL")
+PUBLISH_WINDOW_RESULTS = RUN_TERMS + "SELECT * FROM tops WHERE rank <= 100"
+UNION_RANKINGS = PUBLISH_WINDOW_RESULTS
+DROP_INCOMPLETE_POSTS = "SELECT * FROM feed_posts WHERE user_name IS NOT NULL AND text IS NOT NULL"
+DEDUPE_FEED_POSTS = """
+SELECT post_id, any_value(ts) AS ts, min(received_at) AS received_at, any_value(user_id) AS user_id,
+       any_value(user_name) AS user_name, any_value(lang) AS lang, any_value(text) AS text
+FROM feed_posts GROUP BY post_id
+"""
+_STRIP = (r"regexp_replace({x}, '^[\t-\r\x{{1C}}-\x{{20}}\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}"
+          r"\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+|[\t-\r\x{{1C}}-\x{{20}}\x{{85}}\x{{A0}}"
+          r"\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+$', '', 'g')")
+CORPUS_CLASSES = f"""
+WITH f AS (
+  SELECT line_no, line, string_split(line, chr(9)) AS parts FROM corpus_lines
+), c AS (
+  SELECT line_no, {_STRIP.format(x="parts[1]")} AS label, {_STRIP.format(x="coalesce(parts[2], '')")} AS text,
+         CASE WHEN regexp_replace(line, '\\r$', '') = '' THEN 'empty_line'
+              WHEN strpos(line, chr(9)) = 0 THEN 'no_tab'
+              WHEN {_STRIP.format(x="parts[1]")} NOT IN ('0', '1') THEN 'bad_label'
+              WHEN {_STRIP.format(x="coalesce(parts[2], '')")} = '' THEN 'no_text'
+              ELSE 'ok' END AS reason
+  FROM f
+)
+"""
+CORPUS_REJECTS = CORPUS_CLASSES + "SELECT reason, count(*) AS lines FROM c GROUP BY reason"
+LOAD_LABELED_CORPUS = CORPUS_CLASSES + \
+    "SELECT line_no, CAST(label AS INT) AS label, text FROM c WHERE reason = 'ok'"
+TRAIN_TEST_SPLIT = CORPUS_CLASSES + """
+SELECT line_no, substr(md5('0:' || CAST(line_no AS VARCHAR)), 1, 4) < 'b333' AS is_train
+FROM c WHERE reason = 'ok'
+"""

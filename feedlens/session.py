@@ -41,17 +41,20 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when neither is configured: a cluster job must name a folder every
-    executor can reach.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder set
+    with ``setCheckpointDir``).  When neither is configured, a folder below the
+    session's warehouse (``spark.sql.warehouse.dir``, shared storage on a
+    cluster) is used and registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         getter = getattr(spark.sparkContext, "getCheckpointDir", None)
         root = getter() if getter else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/feedlens-checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
