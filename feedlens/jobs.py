@@ -437,6 +437,8 @@ def _report_parts(spark, data_dir):
     # The matched posts feed five branches of the report; keep them after the
     # first pass instead of re-reading the feed for each.
     parts["run_posts"].persist()
+    for key in ("timeline", "authors", "keywords", "hashtags", "ratio"):
+        parts[key] = parts[key].persist()
     return parts, runs
 
 
