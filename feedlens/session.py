@@ -35,6 +35,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
             if spark.conf.get(key, None):
                 continue
         spark.conf.set(key, value)
+    shared_root(spark)  # makes sure checkpoint() has a folder to write to
     return spark
 
 

@@ -15,7 +15,6 @@ grouped by record.  Record sizes, not connection sizes, bound every group.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,16 +77,17 @@ def split_pieces(chunks: DataFrame) -> DataFrame:
     number (piece 0 precedes the first delimiter), received_at that of the chunk
     holding the piece's first character, last marks each connection's final
     piece (unfinished while the stream is open)."""
-    # Each scan reads its input twice (rows and block totals); keeping the numbered
-    # chunks and the scanned delimiter table avoids re-running earlier scans.
-    c = _number_chunks(chunks).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each scan reads its input twice (rows and block totals), so chained scans
+    # would grow the plan exponentially; checkpoints (written to the shared
+    # checkpoint folder) cut the lineage at the scan boundaries.
+    c = _number_chunks(chunks).checkpoint()
     c = _dash_phase(_with_neighbours(c))
     ext = F.concat(F.col("body"),
                    F.substring(F.concat(F.coalesce("next1", F.lit("")),
                                         F.coalesce("next2", F.lit(""))), 1, 2))
     c = c.withColumn("ext", ext).withColumn("delims", F.expr(_DELIMS_SQL)) \
         .withColumn("n_delims", F.size("delims"))
-    c = prefix_scan(c, "conn_id", "idx", "n_delims", "k_before").persist(StorageLevel.MEMORY_AND_DISK)
+    c = prefix_scan(c, "conn_id", "idx", "n_delims", "k_before").checkpoint()
     # Where the last delimiter started in the two previous chunks ends, to skip
     # delimiter characters that spill into this chunk.
     last_end = F.col("off") + F.element_at("delims", -1) + 3
@@ -125,8 +125,7 @@ def records_from_pieces(pieces: DataFrame, first_record_no=None) -> DataFrame:
     """Kept pieces (holding '+++') as records numbered 1.. per connection in piece
     order (plus ``first_record_no - 1`` when given, a column or per-connection
     offset already joined in)."""
-    kept = pieces.where(F.col("text").contains("+++")).withColumn("_one", F.lit(1)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    kept = pieces.where(F.col("text").contains("+++")).withColumn("_one", F.lit(1)).checkpoint()
     kept = prefix_scan(kept, "conn_id", "piece", "_one", "record_no", inclusive=True)
     if first_record_no is not None:
         kept = kept.withColumn("record_no", F.col("record_no") + first_record_no - 1)
