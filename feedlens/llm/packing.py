@@ -183,9 +183,9 @@ def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capac
 
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
     def cut(column: pa.Array) -> pa.Array:
-        bpe, found = encoder(path), []
-        for value in column:
-            ids = np.append(bpe.encode(value.as_py() or ""), np.uint32(end_id)).astype("<u4")
+        found = []
+        for ids in encoder(path).encode_column(column):
+            ids = np.append(ids, np.uint32(end_id)).astype("<u4")
             first = len(ids) % capacity or capacity
             edges = [0, *range(first, len(ids) + 1, capacity)]
             found.append([{"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])}

@@ -41,7 +41,7 @@ class Words(NamedTuple):
     text: np.ndarray
 
 
-def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
+def slices(column: pa.Array, size: int = SLICE_BYTES, lower: bool = True) -> Iterator[Slice]:
     """Cuts a column between texts; a text longer than ``size`` is a slice of its own."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
@@ -52,7 +52,8 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
     row = 0
     while row < len(column):
         last = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
-        yield Slice(row, _LOWER[data[bounds[row]:bounds[last]]], bounds[row:last + 1] - bounds[row])
+        part = data[bounds[row]:bounds[last]]
+        yield Slice(row, _LOWER[part] if lower else part, bounds[row:last + 1] - bounds[row])
         row = last
 
 
@@ -90,15 +91,26 @@ def words(part: Slice) -> Words:
     begins, ends = bounds[:-1][filled], bounds[1:][filled] - 1
     first[begins], last[ends] = inside[begins], inside[ends]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return Words(span_hashes(data, start, end), start, end, np.searchsorted(bounds, start, "right") - 1)
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Fingerprints of spans of bytes, which are in order and do not overlap."""
     found, done = np.empty(len(start), np.uint64), 0
-    while done < len(start):  # a long text is hashed piece by piece
+    while done < len(start):  # piece by piece, so that a long text takes no more memory
         low = start[done]
         upto = max(done + 1, int(np.searchsorted(end, low + SLICE_BYTES, "right")))
         sums = _prefix_sums(data[low:end[upto - 1]])
         s, e = start[done:upto] - low, end[done:upto] - low
         found[done:upto] = (sums[e] - sums[s]) * _powers[1][s]
         done = upto
-    return Words(mix(found), start, end, np.searchsorted(bounds, start, "right") - 1)
+    return mix(found)
+
+
+def gather_spans(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The values inside some spans, one span after the other."""
+    counts = end - start
+    return values[np.arange(counts.sum()) + np.repeat(start - np.cumsum(counts) + counts, counts)]
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,5 +146,11 @@ def ngrams(part: Slice, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * _powers[1][:len(data) - size + 1])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for large integer arrays faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def join_parts(parts: list[np.ndarray], dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)

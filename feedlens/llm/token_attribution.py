@@ -67,12 +67,11 @@ def section_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", sta
     @F.arrow_udf("array<bigint>")
     def count(column: pa.Array, sections: pa.Array) -> pa.Array:
         bpe, found = encoder(path), []
-        for value, own in zip(column, sections):
-            text, own = value.as_py(), own.as_py()
+        for text, ids, own in zip(column, bpe.encode_column(column), sections):
+            text, own = text.as_py(), own.as_py()
             if text is None or own is None:
                 found.append(None)
                 continue
-            ids = bpe.encode(text)
             spans = token_spans(ids, bpe.token_bytes, text) if len(ids) else (np.zeros(0, int),) * 2
             found.append(count_by_section(*spans, np.array(own, np.int64)))
         return pa.array(found, pa.list_(pa.int64()))

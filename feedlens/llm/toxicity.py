@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .samples import bounded_sample
-from .text_arrays import Slice, join_parts, ngrams, slices
+from .text_arrays import Slice, distinct, join_parts, ngrams, slices
 
 TRAINING_ROWS = 20_000
 SIZES = (4, 5, 6)
@@ -38,8 +38,8 @@ def held_slots(part: Slice, wanted: np.ndarray | None = None) -> tuple[np.ndarra
         at = np.flatnonzero(wanted[slot]) if wanted is not None else np.arange(len(slot))
         text = np.searchsorted(part.bounds, at, "right") - 1
         whole = at + size <= part.bounds[text + 1]
-        keys.append(np.unique(text[whole] << SLOT_BITS | slot[at[whole]]))
-    keys = np.unique(join_parts(keys, np.int64))
+        keys.append(distinct(text[whole] << SLOT_BITS | slot[at[whole]]))
+    keys = distinct(join_parts(keys, np.int64))
     return keys >> SLOT_BITS, keys & ((1 << SLOT_BITS) - 1)
 
 
