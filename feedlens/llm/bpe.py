@@ -15,7 +15,7 @@ from .text_arrays import Slice, distinct, gather_spans, slices, span_hashes
 VOCABULARY = "byte_bpe_50k.json"
 #: How the vocabulary's pre-tokenizer splits text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
 SLOT_BITS = 20
 
 #: Bytes that can end, and begin, a character other than white space.
