@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .bpe import default_vocabulary, encoder
 
 
-@F.arrow_udf("array<bigint>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def line_starts(column: pa.Array) -> pa.Array:
     """The first character of each line; a line ends with its newline.  A null text has no lines."""
     found = []

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CRLF = "\r\n"
 #: Pages with equal payloads of at least so many bytes are stored once.
@@ -150,7 +151,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _RECORD)], schema=_RECORD)
 
 
-@F.arrow_udf("struct<payload: binary, whole: boolean>")
+@F.arrow_udf(T.StructType().add("payload", T.BinaryType()).add("whole", T.BooleanType()))
 def _assembled(records: pa.Array) -> pa.Array:
     """Joins the segments of each record, already in order, and decodes them."""
     found = []
