@@ -178,6 +178,20 @@ def related_hashtags_exact(spark: SparkSession, data_dir: str, rp=None) -> DataF
                                      "hashtag", "hashtag")
 
 
+def copied_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that several of a run's posts share but for links, case and white space."""
+    first = tracking.dedupe_posts(_posts(spark, data_dir))
+    return terms.copied_texts(tracking.run_posts(first, _runs(spark, data_dir)))
+
+
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positive share of the posts with each of a run's top related hashtags."""
+    first = tracking.dedupe_posts(_posts(spark, data_dir))
+    rp = tracking.run_posts(first, _runs(spark, data_dir))
+    top = related_hashtags(spark, data_dir, rp)
+    return sentiment.hashtag_shares(sentiment.classify_run_posts(_model(spark, data_dir), rp), rp, top)
+
+
 def keyword_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     rp = _run_posts(spark, data_dir)
     toks = _keyword_tokens_of_runs(spark, data_dir, rp)
@@ -344,6 +358,7 @@ def window_idf_sentiment_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw feed and framed text
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_defaults(spark)
     return read_table(spark, data_dir, "feed_messages")
 
 
@@ -352,7 +367,11 @@ def load_json_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_json.quarantine_counts(_messages(spark, data_dir))
+    """Writes rejected messages with their reason, and counts each reason."""
+    parsed = feed_json.parse_messages(_messages(spark, data_dir))
+    parsed.where(F.col("reason") != "post").select("seq", "received_at", "reason", "payload") \
+        .write.parquet(new_location(spark, "quarantine"))
+    return parsed.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def load_framed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,7 +445,7 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     where = new_location(spark, "dedupe")
     _run_stream(feed.start_dedupe(_stream_posts(spark, data_dir), f"{where}/posts",
                                   f"{where}/checkpoint"))
-    return spark.read.schema(FEED_POSTS).parquet(f"{where}/posts")
+    return feed.first_deliveries(spark, f"{where}/posts")
 
 
 # ---------------------------------------------------------------- report tables
@@ -500,15 +519,20 @@ def approx_related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing raw input
 
+def land_feed_messages(spark: SparkSession, data_dir: str, where: str) -> DataFrame:
+    """Land the messages that a folder has gained since the last call with ``where``:
+    rejected ones with their reason, posts by event date."""
+    apply_defaults(spark)
+    messages = stream_table(spark, data_dir, "feed_messages")
+    _run_stream(ingest.start_quarantine(messages, f"{where}/quarantine", f"{where}/checkpoint-quarantine"))
+    _run_stream(ingest.start_landing(messages, f"{where}/posts", f"{where}/checkpoint-posts"))
+    return ingest.read_landed(spark, f"{where}/posts")
+
+
 def ingest_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw feed: rejected messages quarantined with their reason, posts
     landed once per id, partitioned by event date."""
-    where = new_location(spark, "ingest-feed")
-    _run_stream(ingest.start_quarantine(stream_table(spark, data_dir, "feed_messages"),
-                                        f"{where}/quarantine", f"{where}/checkpoint-quarantine"))
-    _run_stream(ingest.start_landing(stream_table(spark, data_dir, "feed_messages"),
-                                     f"{where}/posts", f"{where}/checkpoint-posts"))
-    return ingest.read_landed(spark, f"{where}/posts")
+    return land_feed_messages(spark, data_dir, new_location(spark, "ingest-feed")).drop("seq")
 
 
 def ingest_framed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

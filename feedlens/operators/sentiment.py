@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import WHITESPACE_RUN
+from ..functions.text import WHITESPACE_RUN, hashtag_terms
 from ..functions.windows import epoch_window_start
 
 NUM_FEATURES = 1 << 20
@@ -227,3 +227,15 @@ def window_idf_predictions(model: PipelineModel, weights: DataFrame, rp: DataFra
     s1 = F.lit(pi[1]) + F.coalesce("s1", F.lit(0.0))
     return (rp.select("run_id", "post_id").join(sums, ["run_id", "post_id"], "left")
             .select("run_id", "post_id", (s1 > s0).cast("int").alias("prediction")))
+
+
+def hashtag_shares(predictions: DataFrame, run_posts_df: DataFrame, top: DataFrame) -> DataFrame:
+    """(run_id, rank, hashtag, posts, positive_posts, positive_share) for each top hashtag of a
+    run: how many of the posts that hold it are predicted positive."""
+    held = run_posts_df.select("run_id", "post_id", F.explode(F.array_distinct(hashtag_terms("text"))).alias("hashtag"))
+    scored = held.join(top.select("run_id", "rank", "hashtag"), ["run_id", "hashtag"]).join(
+        predictions.select("run_id", "post_id", "prediction"), ["run_id", "post_id"])
+    positive = F.sum((F.col("prediction") == 1).cast("bigint"))
+    return scored.groupBy("run_id", "rank", "hashtag").agg(
+        F.count(F.lit(1)).alias("posts"), positive.alias("positive_posts"),
+        (positive / F.count(F.lit(1))).alias("positive_share"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import hashtag_terms, keyword_terms
+from ..functions.text import hashtag_terms, keyword_terms, whitespace_tokens
 from .volume import period_grid, with_tumbling_window
 
 # Largest stop list that is broadcast; longer lists are joined by a shuffle.
@@ -202,3 +202,15 @@ def run_summary(runs: DataFrame, timeline: DataFrame, keywords: DataFrame,
             .select("run_id", "word", F.col("duration_s").cast("bigint").alias("duration_s"),
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                       for c in ["peak_window_posts", "peak_keyword", "peak_hashtag"]]))
+
+
+def copied_texts(run_posts_df: DataFrame) -> DataFrame:
+    """(run_id, copied_text, posts, authors, first_post_id) for every text that at least two
+    of a run's posts share, ignoring links, case and white space."""
+    pieces = F.filter(whitespace_tokens(F.lower("text")), lambda p: ~p.rlike("^https?://"))
+    return (run_posts_df.select("run_id", "post_id", "ts", "user_id", F.array_join(pieces, " ").alias("copied_text"))
+            .groupBy("run_id", "copied_text")
+            .agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors"),
+                 F.min(F.struct("ts", "post_id")).alias("first"))
+            .where("posts > 1").select("run_id", "copied_text", "posts", "authors",
+                                       F.col("first.post_id").alias("first_post_id")))

@@ -139,12 +139,11 @@ def run_posts(posts: DataFrame, runs: DataFrame, time_col: str = "ts") -> DataFr
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:
-    """One row per post_id with its earliest arrival; repeated deliveries carry the
-    same values, nulls included, so any row's other values stand for the post."""
-    return (posts.groupBy("post_id")
-            .agg(F.min_by(F.struct(*[c for c in POST_COLUMNS if c != "post_id"]),
-                          F.col("received_at")).alias("p"))
-            .select("post_id", "p.*"))
+    """One row per post_id: its first delivery.  Deliveries at the same time are ordered
+    by their other values, so the result does not depend on how the rows are stored."""
+    order = ["received_at", "ts", "user_id", "user_name", "lang", "text"]
+    return (posts.groupBy("post_id").agg(F.min(F.struct(*order)).alias("p"))
+            .select("post_id", "p.*").select(*POST_COLUMNS))
 
 
 def drop_incomplete_posts(posts: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from ..operators.tracking import POST_COLUMNS, dedupe_posts
+from . import store
 
 
 def start_copy(posts_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -13,12 +16,19 @@ def start_copy(posts_stream: DataFrame, out: str, checkpoint: str, trigger: dict
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def dedupe_stream(posts_stream: DataFrame) -> DataFrame:
-    """Each post_id passes once: the first delivery read; later ones, in the same or
-    any later micro-batch, are dropped by keyed state that survives restarts."""
-    return posts_stream.dropDuplicates(["post_id"])
-
-
 def start_dedupe(posts_stream: DataFrame, out: str, checkpoint: str,
                  trigger: dict | None = None):
-    return start_copy(dedupe_stream(posts_stream), out, checkpoint, trigger)
+    """Store the first delivery of each post in every micro-batch.
+
+    Deliveries can be read in any order, so an earlier one may still follow in a later
+    micro-batch; ``first_deliveries`` takes the first of all that are stored.
+    """
+    return (posts_stream.writeStream
+            .foreachBatch(lambda batch, batch_id: store.write_batch(dedupe_posts(batch), out, batch_id))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def first_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """One row per post_id of what ``start_dedupe`` has stored so far."""
+    return dedupe_posts(spark.read.parquet(out).select(*POST_COLUMNS))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store one batch's changed rows (replacing an earlier attempt of the same batch)."""
+def write_batch(rows: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Store one batch's changed rows (replacing an earlier attempt of the same batch),
+    partitioned by the columns ``by`` within the batch."""
     (rows.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+     .partitionBy(BATCH, *by).parquet(path))
 
 
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -41,8 +41,7 @@ def test_live_counts_equal_batch_after_restart(spark, sf001):
                                  f"{work}/out", f"{work}/ck")
     q.awaitTermination()
     got = {tuple(r) for r in live.stored_window_counts(spark, f"{work}/out")
-           .where("window_end = window_start + make_dt_interval(0, 0, 0, 0) + "
-                  "(window_end - window_start)").select("run_id", "window_start", "posts", "authors")
+           .select("run_id", "window_start", "posts", "authors")
            .collect()}
     rp = tracking.run_posts(posts, runs)
     from feedlens.streaming.live import window_rows
