@@ -30,11 +30,10 @@ class Rule(NamedTuple):
     conditions: tuple[tuple[str, bool, float], ...]
     weight: float = 0.0
 
-    def column(self, stats: str) -> Column:
+    def column(self, stats: Column) -> Column:
         holds = F.lit(True)
         for name, above, value in self.conditions:
-            stat = F.col(f"{stats}.{name}")
-            holds &= stat > value if above else stat <= value
+            holds &= stats[name] > value if above else stats[name] <= value
         return holds
 
 
@@ -91,7 +90,7 @@ def train_quality_model(labelled: DataFrame, text: str = "text", label: str = "q
     trees = RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=1,
                                    featureSubsetStrategy="onethird").fit(stats)
     rules = sorted(tree_rules(trees.toDebugString, names))
-    held = F.array(*[r.column("stats").cast("double") for r in rules])
+    held = F.array(*[r.column(F.col("stats")).cast("double") for r in rules])
     fitted = LogisticRegression(labelCol="label", regParam=LASSO, elasticNetParam=1.0, maxIter=60).fit(
         rows.select("label", array_to_vector(held).alias("features")))
     rows.unpersist()
@@ -105,10 +104,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", resu
 
     A null text scores as an empty one.  A column of the name ``result`` is replaced.
     """
-    stats = f"{result}_statistics"
-    while stats in docs.columns:
-        stats += "_"
-    total = F.lit(model.intercept)
-    for rule in model.rules:
-        total += F.when(rule.column(stats), rule.weight).otherwise(0.0)
-    return docs.withColumn(stats, text_statistics(text)).withColumn(result, 1 / (1 + F.exp(-total))).drop(stats)
+    def score(stats: Column) -> Column:
+        total = F.lit(model.intercept)
+        for rule in model.rules:
+            total += F.when(rule.column(stats), rule.weight).otherwise(0.0)
+        return 1 / (1 + F.exp(-total))
+
+    # A lambda's variable is worked out once a row; a column of statistics would be worked out
+    # again for every condition of every rule when a filter on the score is pushed down.
+    return docs.withColumn(result, F.transform(F.array(text_statistics(text)), score)[0])
