@@ -2,8 +2,8 @@
 
 Jobs that persist intermediate state (streaming checkpoints, landed tables, saved
 models, report tables) write below the cluster's shared checkpoint folder, read
-from the session (``spark.checkpoint.dir``).  Nothing here falls back to a
-machine-local folder: a caller that has no shared folder configured must set one.
+from the session (``spark.checkpoint.dir``).  Where it is unset they use a folder below
+the warehouse, which on a cluster must be shared storage too.
 """
 
 from __future__ import annotations
