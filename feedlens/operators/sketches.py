@@ -1,5 +1,5 @@
-"""Approximate counts with bounded memory: HyperLogLog++ for distinct authors and
-a Count-Min sketch for term totals.
+"""Approximate counts with bounded memory: HyperLogLog++ for distinct authors, Spark's
+sketch of frequent items for top terms, and a Count-Min sketch for term totals.
 
 The Count-Min sketch is built with DataFrame aggregates: each term occurrence
 adds 1 to one counter in each of ``depth`` rows (bucket = xxhash64(term, row)
@@ -45,10 +45,12 @@ def count_min_estimates(tokens: DataFrame, eps: float, delta: float) -> DataFram
             .groupBy("run_id", "term").agg(F.min("c").cast("bigint").alias("n_est")))
 
 
-def approx_top_terms(tokens: DataFrame, label: str, k: int = 9, eps: float = 0.0025,
-                     delta: float = 0.001) -> DataFrame:
-    """Top k terms per run by Count-Min estimate, ordered by estimate then term."""
-    est = count_min_estimates(tokens, eps, delta)
-    w = Window.partitionBy("run_id").orderBy(F.desc("n_est"), F.asc("term"))
-    return (est.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("run_id", "rank", F.col("term").alias(label), F.col("n_est").alias("count")))
+def approx_top_terms(tokens: DataFrame, label: str, k: int = 9, tracked: int = 10_000) -> DataFrame:
+    """Top k terms per run by estimated count, ordered by estimate then term.
+
+    Only ``tracked`` terms per run are held at a time.  With 10,000 an estimate is off by
+    less than 0.1 % of the run's tokens."""
+    items = tokens.groupBy("run_id").agg(F.expr(f"approx_top_k(term, {10 * k}, {tracked})").alias("top"))
+    w = Window.partitionBy("run_id").orderBy(F.desc("count"), F.asc("item"))
+    return (items.select("run_id", F.inline("top")).withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= k).select("run_id", "rank", F.col("item").alias(label), "count"))

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ..functions.sizes import small_side
 from ..functions.text import hashtag_terms, keyword_terms, whitespace_tokens
 from .volume import period_grid, with_tumbling_window
 
@@ -47,8 +47,7 @@ def hashtag_tokens(posts: DataFrame) -> DataFrame:
 def stop_word_side(stop_words: DataFrame) -> DataFrame:
     """The distinct stop words as a join side (exact, case-sensitive, untrimmed)."""
     side = stop_words.select(F.col("word").alias("term")).where(F.col("term").isNotNull()).distinct()
-    n = side.count()
-    return F.broadcast(side) if n <= MAX_BROADCAST_STOP_WORDS else side
+    return small_side(side, MAX_BROADCAST_STOP_WORDS)
 
 
 def remove_stop_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def tag_kind(df: DataFrame, kind: str) -> DataFrame:
 def exclude_tracked_term(tops: DataFrame, runs: DataFrame) -> DataFrame:
     """Drops the run's word from keyword rankings and '#word' from hashtag rankings;
     ranks are not renumbered."""
-    words = F.broadcast(runs.select("run_id", "word"))
+    words = small_side(runs.select("run_id", "word"))
     tracked = F.when(F.col("kind") == "hashtag", F.concat(F.lit("#"), F.col("word"))) \
         .otherwise(F.col("word"))
     return (tops.join(words, "run_id").where(F.col("term") != tracked)
@@ -126,8 +125,8 @@ def exact_related_terms(tokens: DataFrame, runs: DataFrame, kind: str, label: st
 
 def term_timeline(tokens: DataFrame, top: DataFrame, runs: DataFrame, label: str) -> DataFrame:
     """Occurrences of each of a run's top terms in every observation window, zeros
-    included.  ``top`` holds at most k terms per run, so it is broadcast."""
-    chosen = F.broadcast(top.select("run_id", F.col(label).alias("term")))
+    included."""
+    chosen = top.select("run_id", F.col(label).alias("term"))
     counts = (tokens.join(chosen, ["run_id", "term"], "left_semi")
               .groupBy("run_id", "term", "window_index").agg(F.count(F.lit(1)).alias("n")))
     grid = period_grid(runs).join(chosen, "run_id")
@@ -136,59 +135,48 @@ def term_timeline(tokens: DataFrame, top: DataFrame, runs: DataFrame, label: str
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
-_LEADERBOARD_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("step", T.LongType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("hashtag", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
-def _leaderboard_steps(pdf):
-    """Leaderboard after each step of one run, from that run's per-window rankings.
-
-    Totals only grow, so the top k after step i is the top k of (top k after step
-    i-1) together with the terms updated at step i; the state carried between
-    steps is the running totals.  Steps without updates repeat the standing board."""
-    import pandas as pd
-    cols = [f.name for f in _LEADERBOARD_SCHEMA]
-    if pdf.empty:
-        return pd.DataFrame(columns=cols)
-    run_id = int(pdf["run_id"].iloc[0])
-    last_step = int(pdf["windows"].iloc[0]) - 1
-    updates = {int(s): g for s, g in pdf.groupby("step", sort=True)}
-    totals: dict[str, int] = {}
-    board: list[tuple[int, str]] = []
-    out = []
-    for step in range(min(updates), last_step + 1):
-        grp = updates.get(step)
-        if grp is not None:
-            for term, n in zip(grp["term"], grp["n"]):
-                totals[term] = totals.get(term, 0) + int(n)
-            pool = {t for _, t in board} | set(grp["term"])
-            board = sorted(((-totals[t], t) for t in pool),
-                           key=lambda x: (x[0], x[1].encode("utf-8")))[:RELATED_K]
-        for r, (neg, t) in enumerate(board, start=1):
-            out.append((run_id, step, r, t, -neg))
-    return pd.DataFrame(out, columns=cols)
+# The spans of 2^level steps, starting at multiples of their length, that make up the steps
+# from "begin" to before "end".
+_SPANS = """
+filter(flatten(transform(sequence(0, length(bin(end)) - 1), level -> transform(
+  array(named_struct('lo', shiftright(begin + shiftleft(1L, level) - 1, level), 'hi', shiftright(end, level))),
+  s -> named_struct('level', level,
+                    'head', IF(s.lo < s.hi AND s.lo % 2 = 1, s.lo, NULL),
+                    'tail', IF(s.lo < s.hi AND s.hi % 2 = 1, s.hi - 1, NULL))))),
+  s -> s.head IS NOT NULL OR s.tail IS NOT NULL)
+"""
 
 
 def running_related(excluded_hashtags: DataFrame, runs: DataFrame) -> DataFrame:
     """The related-hashtag leaderboard after each observation window of a run.
 
-    Per run, the input and output are bounded by the run settings (at most
-    PER_WINDOW_K terms per window, RELATED_K rows per step, times the number of
-    windows), so each run is one group of ``applyInPandas``; runs are processed
-    in parallel."""
-    steps = (excluded_hashtags
-             .join(F.broadcast(runs.select("run_id", "from_us", "window_us", "windows")), "run_id")
-             .withColumn("d", F.greatest(F.unix_micros("window_start") - F.col("from_us"), F.lit(0)))
-             .withColumn("step", ((F.col("d") - F.pmod("d", "window_us")) / F.col("window_us"))
-                         .cast("bigint"))
-             .groupBy("run_id", "windows", "step", "term")
-             .agg(F.sum("n").cast("bigint").alias("n")))
-    return steps.groupBy("run_id").applyInPandas(_leaderboard_steps, _LEADERBOARD_SCHEMA)
+    A hashtag's total stands from one of its windows to the next.  Those steps are cut into
+    aligned spans of 1, 2, 4, ... steps, and only the leaders of each span are kept.  A step
+    lies in one span of each length, so its leaders are among theirs: no task ever holds a
+    whole run, and a long run costs a logarithm more rows, not a board per step and hashtag.
+    """
+    settings = small_side(runs.select("run_id", "from_us", "window_us", "windows"))
+    since = F.greatest(F.unix_micros("window_start") - F.col("from_us"), F.lit(0))
+    updates = (excluded_hashtags.join(settings, "run_id")
+               .withColumn("begin", F.floor(since / F.col("window_us")))
+               .groupBy("run_id", "windows", "begin", "term").agg(F.sum("n").cast("bigint").alias("n")))
+    in_order = Window.partitionBy("run_id", "term").orderBy("begin")
+    standing = updates.select(
+        "run_id", "term", "begin", F.sum("n").over(in_order).alias("count"),
+        F.coalesce(F.lead("begin").over(in_order), F.col("windows").cast("bigint")).alias("end"))
+    spans = (standing.select("run_id", "term", "count", F.explode(F.expr(_SPANS)).alias("s"))
+             .select("run_id", "term", "count", "s.level", F.explode(F.array("s.head", "s.tail")).alias("span"))
+             .where(F.col("span").isNotNull()))
+
+    def leaders(rows: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(F.desc("count"), F.asc("term"))
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= RELATED_K)
+
+    steps = (runs.select("run_id", "windows", F.explode(F.expr("sequence(0L, windows - 1L)")).alias("step"))
+             .select("run_id", "step", F.explode(F.expr("sequence(0, length(bin(windows)) - 1)")).alias("level"))
+             .withColumn("span", F.expr("shiftright(step, level)")))
+    board = steps.join(leaders(spans, "run_id", "level", "span").drop("rank"), ["run_id", "level", "span"])
+    return leaders(board, "run_id", "step").select("run_id", "step", "rank", F.col("term").alias("hashtag"), "count")
 
 
 def run_summary(runs: DataFrame, timeline: DataFrame, keywords: DataFrame,

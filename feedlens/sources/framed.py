@@ -2,15 +2,14 @@
 
 Each connection's stream arrives as chunks whose edges fall anywhere, even
 inside a delimiter.  The stream is cut at every '---' (left to right, without
-overlaps, so a run of k dashes holds floor(k/3) delimiters at its start, every
-third position); pieces holding '+++' become records: the name before the first
-'+++' and the text after it, unchanged.
-
-Nothing here concatenates a connection into one string.  Chunk offsets, chunk
-numbers and record numbers come from two-level prefix scans
-(``functions.scan``); look-ahead across chunk edges is an equi-join with the next
-two chunks; a record's text is assembled only from the chunk parts it covers,
-grouped by record.  Record sizes, not connection sizes, bound every group.
+overlaps); pieces holding '+++' become records: the name before the first '+++'
+and the text after it, unchanged.
+
+Nothing here concatenates a connection into one string.  One pass over the text
+leaves a few numbers per chunk; prefix scans over those say how many dashes each
+chunk inherits from an unfinished delimiter and which piece it begins in.  The
+chunk is then split on its own, and a piece is put together from its parts.
+Piece sizes, not connection sizes, bound every group.
 """
 
 from __future__ import annotations
@@ -24,50 +23,25 @@ DELIM = "---"
 SEP_REGEX = "\\+\\+\\+"
 
 
-def _number_chunks(chunks: DataFrame) -> DataFrame:
-    """Non-empty chunks with idx (0-based position in the connection), off (global
-    character offset) and len."""
-    c = chunks.where(F.length("body") > 0).withColumn("len", F.length("body")) \
-        .withColumn("_one", F.lit(1))
-    c = prefix_scan(c, "conn_id", "chunk_id", "_one", "idx")
-    c = prefix_scan(c, "conn_id", "idx", "len", "off")
-    return c.drop("_one")
-
-
-def _with_neighbours(c: DataFrame) -> DataFrame:
-    """Adds the next two chunks' bodies (look-ahead) and the previous chunk's last
-    character, by equi-joins on (conn_id, idx)."""
-    nxt = c.select("conn_id", (F.col("idx") - 1).alias("idx"), F.col("body").alias("next1"))
-    nxt2 = c.select("conn_id", (F.col("idx") - 2).alias("idx"), F.col("body").alias("next2"))
-    return c.join(nxt, ["conn_id", "idx"], "left").join(nxt2, ["conn_id", "idx"], "left")
-
-
-def _dash_phase(c: DataFrame) -> DataFrame:
-    """Adds ``lead_run``: how many dashes directly precede the chunk in the stream
-    (the part of a dash run that lies in earlier chunks)."""
-    trail = F.length(F.regexp_extract("body", "-*$", 0))
-    c = c.withColumn("all_dash", trail == F.col("len")) \
-        .withColumn("run_from", F.col("off") + F.col("len") - trail)
-    c = c.withColumn("_solid", F.when(~F.col("all_dash"), F.col("idx")))
-    # The last chunk before this one that is not entirely dashes.
-    c = prefix_scan(c, "conn_id", "idx", "_solid", "_anchor_idx", how="max")
-    anchors = c.select("conn_id", F.col("idx").alias("_anchor_idx"),
-                       F.col("run_from").alias("_anchor_run_from"))
-    c = c.join(anchors, ["conn_id", "_anchor_idx"], "left")
-    # Dashes before this chunk run back to the start of the anchor's trailing run
-    # (or to the stream start when every earlier chunk is all dashes).
-    c = c.withColumn("lead_run", F.col("off") - F.coalesce("_anchor_run_from", F.lit(0)))
-    return c.drop("_solid", "_anchor_idx", "_anchor_run_from")
-
-
-_DELIMS_SQL = """
-filter(
-  filter(sequence(0, len - 1), p -> substring(ext, p + 1, 3) = '---'),
-  p -> pmod(
-         length(regexp_extract(substring(body, 1, p), '-*$', 0))
-         + IF(length(regexp_extract(substring(body, 1, p), '-*$', 0)) = p, lead_run, 0),
-         3) = 0)
-"""
+def _chunk_edges(chunks: DataFrame) -> DataFrame:
+    """Per non-empty chunk: ``owed`` (0-2), the dashes before it that may still begin a
+    delimiter; ``left`` (0-2), the same at its end; ``cuts``, the delimiters that end in
+    it; ``piece``, the number of the piece it begins in."""
+    length, rest = F.length("body"), F.ltrim("body", F.lit("-"))
+    c = chunks.where(length > 0).select(
+        "conn_id", "chunk_id", length.alias("len"), (length - F.length(rest)).alias("lead"),
+        (length - F.length(F.rtrim("body", F.lit("-")))).alias("trail"),
+        (F.size(F.split(rest, DELIM)) - 1).alias("inner_cuts")).checkpoint()  # every scan reads its input twice
+    c = prefix_scan(c, "conn_id", "chunk_id", "len", "start")
+    solid = F.col("trail") < F.col("len")
+    c = c.withColumn("run_start", F.when(solid, F.col("start") + F.col("len") - F.col("trail")))
+    c = prefix_scan(c, "conn_id", "chunk_id", "run_start", "open_run", how="max")
+    owed = ((F.col("start") - F.coalesce("open_run", F.lit(0))) % 3).cast("int")
+    c = c.withColumn("owed", owed).withColumn(
+        "cuts", F.floor((F.col("owed") + F.col("lead")) / 3) + F.col("inner_cuts"))
+    c = prefix_scan(c, "conn_id", "chunk_id", "cuts", "piece")
+    left = F.when(solid, F.col("trail") % 3).otherwise((F.col("owed") + F.col("len")) % 3)
+    return c.select("conn_id", "chunk_id", "owed", left.cast("int").alias("left"), "cuts", "piece")
 
 
 def split_pieces(chunks: DataFrame) -> DataFrame:
@@ -75,60 +49,37 @@ def split_pieces(chunks: DataFrame) -> DataFrame:
 
     Returns (conn_id, piece, text, received_at, last): piece is the 0-based piece
     number (piece 0 precedes the first delimiter), received_at that of the chunk
-    holding the piece's first character, last marks each connection's final
-    piece (unfinished while the stream is open)."""
-    # Each scan reads its input twice (rows and block totals), so chained scans
-    # would grow the plan exponentially; checkpoints (written to the shared
-    # checkpoint folder) cut the lineage at the scan boundaries.
-    c = _number_chunks(chunks).checkpoint()
-    c = _dash_phase(_with_neighbours(c))
-    ext = F.concat(F.col("body"),
-                   F.substring(F.concat(F.coalesce("next1", F.lit("")),
-                                        F.coalesce("next2", F.lit(""))), 1, 2))
-    c = c.withColumn("ext", ext).withColumn("delims", F.expr(_DELIMS_SQL)) \
-        .withColumn("n_delims", F.size("delims"))
-    c = prefix_scan(c, "conn_id", "idx", "n_delims", "k_before").checkpoint()
-    # Where the last delimiter started in the two previous chunks ends, to skip
-    # delimiter characters that spill into this chunk.
-    last_end = F.col("off") + F.element_at("delims", -1) + 3
-    ends = c.where(F.col("n_delims") > 0).select("conn_id", "idx", last_end.alias("_end"))
-    prev1 = ends.select("conn_id", (F.col("idx") + 1).alias("idx"), F.col("_end").alias("_e1"))
-    prev2 = ends.select("conn_id", (F.col("idx") + 2).alias("idx"), F.col("_end").alias("_e2"))
-    c = c.join(prev1, ["conn_id", "idx"], "left").join(prev2, ["conn_id", "idx"], "left")
-    skip = F.least(F.col("len"), F.greatest(F.lit(0), F.coalesce(F.greatest("_e1", "_e2"), F.lit(0))
-                                            - F.col("off")))
-    c = c.withColumn("skip", skip)
-    segs = F.expr("""
-      transform(sequence(0, n_delims), j -> named_struct(
-        'j', j,
-        's', least(len, IF(j = 0, skip, delims[j - 1] + 3)),
-        'e', IF(j < n_delims, delims[j], len)))
-    """)
-    parts = (c.select("conn_id", "off", "body", "received_at", "k_before",
-                      F.explode(segs).alias("g"))
-             .where(F.col("g.e") > F.col("g.s"))
-             .select("conn_id", (F.col("k_before") + F.col("g.j")).alias("piece"),
-                     (F.col("off") + F.col("g.s")).alias("pos"), "received_at",
-                     F.expr("substring(body, g.s + 1, g.e - g.s)").alias("part")))
-    pieces = (parts.groupBy("conn_id", "piece")
-              .agg(F.array_sort(F.collect_list(F.struct("pos", "part"))).alias("ps"),
-                   F.min_by("received_at", "pos").alias("received_at"))
-              .select("conn_id", "piece",
-                      F.array_join(F.transform("ps", lambda x: x["part"]), "").alias("text"),
-                      "received_at"))
-    totals = c.groupBy("conn_id").agg(F.sum("n_delims").alias("_total"))
-    return (pieces.join(totals, "conn_id", "left")
-            .withColumn("last", F.col("piece") == F.col("_total")).drop("_total"))
-
-
-def records_from_pieces(pieces: DataFrame, first_record_no=None) -> DataFrame:
-    """Kept pieces (holding '+++') as records numbered 1.. per connection in piece
-    order (plus ``first_record_no - 1`` when given, a column or per-connection
-    offset already joined in)."""
+    holding the piece's first character (of an empty piece: null, or that of a chunk
+    where the next delimiter begins), last marks each connection's final piece
+    (unfinished while the stream is open)."""
+    edges = _chunk_edges(chunks).checkpoint()
+    # Dashes that may begin a delimiter are passed on to the next chunk.
+    own = F.expr("concat(repeat('-', owed), body)")
+    parts = (chunks.join(edges, ["conn_id", "chunk_id"])
+             .select("conn_id", "chunk_id", "received_at", "piece", "cuts", "left",
+                     F.posexplode(F.split(F.substring(own, F.lit(1), F.length(own) - F.col("left")), DELIM))
+                     .alias("i", "part"))
+             .select("conn_id", (F.col("piece") + F.col("i")).alias("piece"), "chunk_id", "part",
+                     F.when((F.col("part") != "") | ((F.col("i") == F.col("cuts")) & (F.col("left") > 0)),
+                            F.struct("chunk_id", "received_at")).alias("first"),
+                     F.lit(False).alias("last")))
+    # What the last chunk passes on ends the stream's last piece.
+    ends = (edges.groupBy("conn_id")
+            .agg(F.max(F.struct("chunk_id", "left", (F.col("piece") + F.col("cuts")).alias("piece"))).alias("e"))
+            .select("conn_id", "e.piece", (F.col("e.chunk_id") + 1).alias("chunk_id"),
+                    F.expr("repeat('-', e.left)").alias("part"),
+                    F.lit(None).cast(parts.schema["first"].dataType).alias("first"), F.lit(True).alias("last")))
+    return (parts.unionByName(ends).groupBy("conn_id", "piece")
+            .agg(F.array_sort(F.collect_list(F.struct("chunk_id", "part"))).alias("parts"),
+                 F.min("first").alias("first"), F.max("last").alias("last"))
+            .select("conn_id", "piece", F.array_join("parts.part", "").alias("text"),
+                    F.col("first.received_at").alias("received_at"), "last"))
+
+
+def records_from_pieces(pieces: DataFrame) -> DataFrame:
+    """Kept pieces (holding '+++') as records numbered 1.. per connection in piece order."""
     kept = pieces.where(F.col("text").contains("+++")).withColumn("_one", F.lit(1)).checkpoint()
     kept = prefix_scan(kept, "conn_id", "piece", "_one", "record_no", inclusive=True)
-    if first_record_no is not None:
-        kept = kept.withColumn("record_no", F.col("record_no") + first_record_no - 1)
     name_text = F.split(F.col("text"), SEP_REGEX, 2)
     return kept.select("conn_id", F.col("record_no").cast("bigint").alias("record_no"),
                        "received_at", name_text[0].alias("user_name"),
@@ -141,7 +92,6 @@ def load_framed_posts(chunks: DataFrame) -> DataFrame:
     return records_from_pieces(split_pieces(chunks)).drop("piece")
 
 
-def dropped_pieces(chunks: DataFrame) -> DataFrame:
-    """Per connection, pieces dropped for lacking '+++'."""
-    return (split_pieces(chunks).where(~F.col("text").contains("+++"))
-            .groupBy("conn_id").agg(F.count(F.lit(1)).alias("dropped_pieces")))
+def dropped_pieces(pieces: DataFrame) -> DataFrame:
+    """Per connection, how many pieces hold no '+++', the one before the first '---' included."""
+    return pieces.groupBy("conn_id").agg(F.count_if(~F.col("text").contains("+++")).alias("dropped_pieces"))
