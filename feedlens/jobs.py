@@ -3,7 +3,8 @@
 Each function takes a SparkSession and the folder holding the stored tables
 (``<data_dir>/<table>.parquet``) and returns a DataFrame; nothing is collected.
 Jobs that write (reports, landed posts, models, streams) write below the shared
-checkpoint folder named by the session (see ``feedlens.session``).
+checkpoint folder named by the session (see ``feedlens.session``), each to the same
+place for the same tables: called again, a stream resumes and a report is replaced.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.sizes import small_side
 from .functions.settings import parse_run_settings, valid_runs
 from .operators import sentiment, sketches, terms, tracking, volume
 from .plans import ingest, report, training
 from .sources import corpus, feed_json, framed
-from .session import apply_defaults, new_location
+from .session import apply_defaults, job_location
 from .sources.tables import FEED_POSTS, read_table, stream_table
 from .streaming import feed, framed_stream, live
 
@@ -43,6 +45,12 @@ def validate_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_run_settings(read_table(spark, data_dir, "tracking_runs"))
 
 
+def skipped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that no job starts, with the setting at fault."""
+    return validate_run_settings(spark, data_dir).join(
+        _runs(spark, data_dir).select("run_id"), "run_id", "left_anti").select("run_id", "word", "problem")
+
+
 def filter_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.filter_tracked(_posts(spark, data_dir), _runs(spark, data_dir))
 
@@ -55,6 +63,11 @@ def drop_incomplete_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.drop_incomplete_posts(_posts(spark, data_dir))
 
 
+def incomplete_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows drop_incomplete_posts leaves out, by what they lack."""
+    return tracking.incomplete_posts(_posts(spark, data_dir))
+
+
 def dedupe_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.dedupe_posts(_posts(spark, data_dir))
 
@@ -96,7 +109,11 @@ def arrival_time_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return volume.late_row_audit(_posts(spark, data_dir))
+    """Sets late rows aside with their delay, and counts them by hour of event time."""
+    posts = _posts(spark, data_dir)
+    volume.late_rows(posts).where("late").drop("late").write.mode("overwrite") \
+        .parquet(f"{job_location(spark, 'late-rows', data_dir)}/rows")
+    return volume.late_row_audit(posts)
 
 
 # ---------------------------------------------------------------- keywords and hashtags
@@ -226,16 +243,22 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_lines")
 
 
-_SAVED_MODELS: dict[tuple[str, str], str] = {}
+_SAVED_MODELS: dict[tuple, str] = {}
+
+
+def _corpus_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes with the application and with any line of the corpus."""
+    lines = _corpus(spark, data_dir).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("line_no", "line"))).first()
+    return spark.sparkContext.applicationId, data_dir, *lines
 
 
 def saved_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Train the sentiment model on the corpus of ``data_dir`` once per application
-    and return where it was saved."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """Where the sentiment model of the corpus is saved; trained if this application has
+    not trained it on these lines yet."""
+    key = _corpus_key(spark, data_dir)
     if key not in _SAVED_MODELS:
-        path, _, _ = training.train_and_save(spark, _corpus(spark, data_dir))
-        _SAVED_MODELS[key] = path
+        _SAVED_MODELS[key], _ = training.train_and_save(
+            _corpus(spark, data_dir), job_location(spark, "sentiment-model", data_dir))
     return _SAVED_MODELS[key]
 
 
@@ -268,8 +291,9 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary, path, _ = training.training_summary(spark, _corpus(spark, data_dir))
-    _SAVED_MODELS[(spark.sparkContext.applicationId, data_dir)] = path
+    summary, path = training.training_summary(
+        _corpus(spark, data_dir), job_location(spark, "sentiment-model", data_dir))
+    _SAVED_MODELS[_corpus_key(spark, data_dir)] = path
     return summary
 
 
@@ -366,11 +390,17 @@ def load_json_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_json.load_json_posts(_messages(spark, data_dir))
 
 
+def unusable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages load_json_posts keeps, and how many it drops for each reason."""
+    return feed_json.drop_reasons(_messages(spark, data_dir)).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("messages"))
+
+
 def quarantine_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes rejected messages with their reason, and counts each reason."""
     parsed = feed_json.parse_messages(_messages(spark, data_dir))
     parsed.where(F.col("reason") != "post").select("seq", "received_at", "reason", "payload") \
-        .write.parquet(new_location(spark, "quarantine"))
+        .write.mode("overwrite").parquet(f"{job_location(spark, 'quarantine', data_dir)}/messages")
     return parsed.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -393,7 +423,7 @@ def _run_stream(query) -> None:
 
 
 def live_track_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    where = new_location(spark, "live-track")
+    where = job_location(spark, "live-track", data_dir)
     _run_stream(live.start_window_counts(spark, _stream_posts(spark, data_dir),
                                          _runs(spark, data_dir), f"{where}/windows",
                                          f"{where}/checkpoint"))
@@ -404,7 +434,7 @@ def _window_counts_for(spark, data_dir, tumbling: bool) -> DataFrame:
     runs = _runs(spark, data_dir)
     runs = runs.where(F.col("window_s") == F.col("slide_s")) if tumbling else \
         runs.where(F.col("window_s") > F.col("slide_s"))
-    where = new_location(spark, "tumbling" if tumbling else "sliding")
+    where = job_location(spark, "tumbling" if tumbling else "sliding", data_dir)
     _run_stream(live.start_window_counts(spark, _stream_posts(spark, data_dir), runs,
                                          f"{where}/windows", f"{where}/checkpoint"))
     return live.stored_window_counts(spark, f"{where}/windows")
@@ -419,30 +449,31 @@ def stream_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_window_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    where = new_location(spark, "rankings")
+    """Each window's top terms; SQL can read them as ``window_rankings`` while the stream runs."""
+    where = job_location(spark, "rankings", data_dir)
     _run_stream(live.start_window_rankings(
         spark, _stream_posts(spark, data_dir), _runs(spark, data_dir), _stop_words(spark, data_dir),
-        f"{where}/rankings", f"{where}/term-counts", f"{where}/checkpoint"))
+        f"{where}/rankings", f"{where}/checkpoint", view="window_rankings"))
     return live.stored_rankings(spark, f"{where}/rankings")
 
 
 def score_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    where = new_location(spark, "scores")
+    where = job_location(spark, "scores", data_dir)
     _run_stream(live.start_scoring(spark, _stream_posts(spark, data_dir), _runs(spark, data_dir),
-                                   _model(spark, data_dir), f"{where}/predictions",
+                                   _model(spark, data_dir), f"{where}/predictions", f"{where}/positives",
                                    f"{where}/checkpoint"))
-    return spark.read.parquet(f"{where}/predictions")
+    return spark.read.parquet(f"{where}/predictions").select("run_id", "post_id", "window_start", "prediction")
 
 
 def read_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    where = new_location(spark, "post-stream")
+    where = job_location(spark, "post-stream", data_dir)
     _run_stream(feed.start_copy(_stream_posts(spark, data_dir), f"{where}/posts",
                                 f"{where}/checkpoint"))
     return spark.read.schema(FEED_POSTS).parquet(f"{where}/posts")
 
 
 def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    where = new_location(spark, "dedupe")
+    where = job_location(spark, "dedupe", data_dir)
     _run_stream(feed.start_dedupe(_stream_posts(spark, data_dir), f"{where}/posts",
                                   f"{where}/checkpoint"))
     return feed.first_deliveries(spark, f"{where}/posts")
@@ -450,50 +481,45 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- report tables
 
-def _report_parts(spark, data_dir):
+def write_report_tables(spark: SparkSession, data_dir: str, root: str):
+    """Store the runs' posts once and the seven report tables made from them, in place of
+    an earlier report; returns (manifest, posts, runs)."""
     runs = _runs(spark, data_dir)
-    parts = report.report_parts(_posts(spark, data_dir), runs, _stop_words(spark, data_dir),
-                                _model(spark, data_dir))
-    # The matched posts feed five branches of the report; keep them after the
-    # first pass instead of re-reading the feed for each.
-    parts["run_posts"].persist()
-    for key in ("timeline", "authors", "keywords", "hashtags", "ratio"):
-        parts[key] = parts[key].persist()
-    return parts, runs
-
-
-def write_report_tables(spark: SparkSession, data_dir: str, root: str | None = None):
-    """Compute and store the seven report tables; returns (manifest, root, parts, runs)."""
-    parts, runs = _report_parts(spark, data_dir)
-    root = root or new_location(spark, "report")
-    manifest = report.write_tables(spark, report.report_tables(parts, runs), runs, root)
-    return manifest, root, parts, runs
+    _run_posts(spark, data_dir).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .parquet(f"{root}/run_posts")
+    rp = spark.read.parquet(f"{root}/run_posts")
+    parts = report.report_parts(rp, runs, _stop_words(spark, data_dir), _model(spark, data_dir))
+    return report.write_tables(spark, report.report_tables(parts, runs), runs, root), rp, runs
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_report_tables(spark, data_dir)[0]
+    return write_report_tables(spark, data_dir, job_location(spark, "report", data_dir))[0]
 
 
 def track_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole tracking job: settings checked (skipped runs are listed by
-    validate_run_settings), report tables written, per-run totals returned."""
-    _, _, parts, runs = write_report_tables(spark, data_dir)
-    return report.run_totals(parts, runs)
+    """The whole tracking job: skipped runs listed and report tables written, per-run totals
+    returned."""
+    root = job_location(spark, "track-report", data_dir)
+    skipped_runs(spark, data_dir).write.mode("overwrite").parquet(f"{root}/skipped_runs")
+    _, rp, runs = write_report_tables(spark, data_dir, root)
+    return report.run_totals(spark, root, rp, runs)
 
 
 def read_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, root, _, _ = write_report_tables(spark, data_dir)
+    root = job_location(spark, "read-report", data_dir)
+    write_report_tables(spark, data_dir, root)
     return report.read_table(spark, root, "counts")
 
 
 def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, root, _, _ = write_report_tables(spark, data_dir)
-    return report.export_json_records(spark, root, new_location(spark, "report-json"))
+    root = job_location(spark, "export-report", data_dir)
+    write_report_tables(spark, data_dir, root)
+    return report.export_json_records(spark, root, f"{root}/json")
 
 
 def land_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_location(spark, "tracked-posts")
-    report.land_tracked_posts(_run_posts(spark, data_dir), root)
+    root = f"{job_location(spark, 'tracked-posts', data_dir)}/posts"
+    report.land_tracked_posts(_run_posts(spark, data_dir), _runs(spark, data_dir), root)
     return spark.read.parquet(root).select("run_id", "post_id", "ts", "event_date", "user_name",
                                            "lang", "text")
 
@@ -512,7 +538,7 @@ def approx_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = _runs(spark, data_dir)
     toks = terms.run_hashtag_tokens(_run_posts(spark, data_dir))
-    toks = toks.join(F.broadcast(runs.select("run_id", "word")), "run_id") \
+    toks = toks.join(small_side(runs.select("run_id", "word")), "run_id") \
         .where(F.col("term") != F.concat(F.lit("#"), F.col("word"))).drop("word")
     return sketches.approx_top_terms(toks, "hashtag")
 
@@ -532,19 +558,19 @@ def land_feed_messages(spark: SparkSession, data_dir: str, where: str) -> DataFr
 def ingest_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw feed: rejected messages quarantined with their reason, posts
     landed once per id, partitioned by event date."""
-    return land_feed_messages(spark, data_dir, new_location(spark, "ingest-feed")).drop("seq")
+    return land_feed_messages(spark, data_dir, job_location(spark, "ingest-feed", data_dir)).drop("seq")
 
 
 def ingest_framed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_defaults(spark)
-    where = new_location(spark, "ingest-framed")
-    ingest.land_framed_records(read_table(spark, data_dir, "framed_chunks"), f"{where}/records")
+    where = job_location(spark, "ingest-framed", data_dir)
+    ingest.land_framed_records(read_table(spark, data_dir, "framed_chunks"), where)
     return spark.read.parquet(f"{where}/records").select(
         "conn_id", "record_no", "received_at", "user_name", "text")
 
 
 def stream_framed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    where = new_location(spark, "framed-stream")
+    where = job_location(spark, "framed-stream", data_dir)
     _run_stream(framed_stream.start(spark, stream_table(spark, data_dir, "framed_chunks"),
                                     f"{where}/records", f"{where}/state",
                                     f"{where}/checkpoint"))

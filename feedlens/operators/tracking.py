@@ -151,6 +151,12 @@ def drop_incomplete_posts(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("user_name").isNotNull() & F.col("text").isNotNull())
 
 
+def incomplete_posts(posts: DataFrame) -> DataFrame:
+    """(lacks_name, lacks_text, rows): how many rows drop_incomplete_posts leaves out."""
+    return (posts.groupBy(F.col("user_name").isNull().alias("lacks_name"), F.col("text").isNull().alias("lacks_text"))
+            .agg(F.count(F.lit(1)).alias("rows")).where("lacks_name OR lacks_text"))
+
+
 def filter_language(posts: DataFrame, runs: DataFrame) -> DataFrame:
     """(run_id, post_id, lang) for every run and distinct post whose language tag is
     exactly one of the run's languages; an equi-join on the tag."""

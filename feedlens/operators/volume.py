@@ -79,7 +79,11 @@ def period_grid(runs: DataFrame) -> DataFrame:
 
 def volume_timeline(rp: DataFrame, runs: DataFrame) -> DataFrame:
     """Posts per observation window, empty windows as zero, labelled HH:mm:ss (UTC)."""
-    counts = rp.groupBy("run_id", "window_index").agg(F.count(F.lit(1)).alias("n"))
+    return timeline_of(rp.groupBy("run_id", "window_index").agg(F.count(F.lit(1)).alias("n")), runs)
+
+
+def timeline_of(counts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The timeline from the counts ``n`` of the windows that are not empty."""
     return (period_grid(runs).join(counts, ["run_id", "window_index"], "left")
             .select("run_id", "window_start",
                     F.date_format("window_start", "HH:mm:ss").alias("time_label"),

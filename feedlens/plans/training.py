@@ -9,11 +9,10 @@ training IDF, likelihoods) so scoring jobs load it instead of refitting.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import sentiment
-from ..session import new_location
 from ..sources.corpus import corpus_reject_counts, labelled_documents
 
 
@@ -26,20 +25,21 @@ def accuracy_report(model: PipelineModel, docs: DataFrame) -> DataFrame:
         .withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("test_rows")))
 
 
-def train_and_save(spark: SparkSession, lines: DataFrame, location: str | None = None):
-    """Fit on the training rows and save the whole pipeline.
+def train_and_save(lines: DataFrame, location: str) -> tuple[str, DataFrame]:
+    """Fit on the training rows and save the whole pipeline below ``location``, and beside it
+    (``corpus_lines``) how many lines were usable or rejected, by reason.
 
-    Returns (saved path, labelled documents, reject counts)."""
+    Returns (path of the model, labelled documents)."""
     docs = labelled_documents(lines)
     model = sentiment.fit_sentiment_model(docs.where("is_train"))
-    path = location or new_location(spark, "sentiment-model")
-    model.write().overwrite().save(path)
-    return path, docs, corpus_reject_counts(lines)
+    corpus_reject_counts(lines).write.mode("overwrite").parquet(f"{location}/corpus_lines")
+    model.write().overwrite().save(f"{location}/model")
+    return f"{location}/model", docs
 
 
-def training_summary(spark: SparkSession, lines: DataFrame, location: str | None = None):
-    """The whole training job.  Returns (summary DataFrame, model path, rejects)."""
-    path, docs, rejects = train_and_save(spark, lines, location)
+def training_summary(lines: DataFrame, location: str) -> tuple[DataFrame, str]:
+    """The whole training job.  Returns (summary, path of the model)."""
+    path, docs = train_and_save(lines, location)
     model = PipelineModel.load(path)
     pred = sentiment.predict(model, docs, ["line_no", "label", "is_train"])
     test = ~F.col("is_train")
@@ -50,4 +50,4 @@ def training_summary(spark: SparkSession, lines: DataFrame, location: str | None
         F.count_if(test & (F.col("prediction") == F.col("label"))).alias("correct"),
     ).select("train_rows", "test_rows", "test_positive",
              F.try_divide(F.col("correct").cast("double"), F.col("test_rows")).alias("accuracy"))
-    return summary, path, rejects
+    return summary, path

@@ -8,6 +8,7 @@ the warehouse, which on a cluster must be shared storage too.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def job_location(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a job keeps what it writes about the tables of ``data_dir``: the same folder at
+    every call, so that a stream resumes there and a report replaces the one before."""
+    return f"{shared_root(spark)}/feedlens/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder below the shared root for one job run."""
     return f"{shared_root(spark)}/feedlens/{name}-{uuid.uuid4().hex[:12]}"

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.sizes import small_side
 from ..sources import framed
 from . import store
 
@@ -38,10 +39,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
     carried = _carried(spark, state, batch_id)
     chunks = (batch.select("conn_id", "chunk_id", "received_at", "body")
               .unionByName(carried.select("conn_id", "chunk_id", "received_at", "body")))
-    pieces = framed.split_pieces(chunks)
+    pieces = framed.split_pieces(chunks).persist()
     # Where each connection's carried piece starts: the smallest chunk id it covers.
     starts = chunks.groupBy("conn_id").agg(F.min("chunk_id").alias("first_chunk"))
-    offsets = carried.select("conn_id", "next_record")
+    offsets = small_side(carried.select("conn_id", "next_record"))
     done = pieces.where(~F.col("last"))
     records = framed.records_from_pieces(done)
     records = (records.join(offsets, "conn_id", "left")
@@ -65,6 +66,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
                         (F.coalesce("next_record", F.lit(1)) + F.coalesce("_kept", F.lit(0)))
                         .alias("next_record")))
     store.write_batch(tails.unionByName(counters), state, batch_id)
+    pieces.unpersist()
 
 
 def start(spark: SparkSession, chunk_stream: DataFrame, out: str, state: str, checkpoint: str,

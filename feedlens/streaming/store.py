@@ -5,8 +5,7 @@ micro-batch writes the rows it changes into its own ``batch_id`` partition
 (overwriting that partition, so a replayed batch leaves the table as it was),
 and readers take, per key, the row of the latest batch.  Values written are
 absolute (the count over everything received so far), never increments, so
-applying an update twice changes nothing.  ``compact`` folds the log into one
-base partition when it grows long.
+applying an update twice changes nothing.
 """
 
 from __future__ import annotations
@@ -41,9 +40,13 @@ def current(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH)
 
 
-def current_groups(log: DataFrame, group_keys: list[str]) -> DataFrame:
+def current_groups(log: DataFrame, group_keys: list[str], snapshot_every: int = 1 << 62) -> DataFrame:
     """Rows of the latest batch that wrote each group (a group's rows are replaced
-    together, e.g. a window's whole ranking)."""
+    together, e.g. a window's whole ranking).  Where every ``snapshot_every``th batch writes
+    all groups, nothing older than the last of these is read."""
+    last = log.agg(F.max(BATCH)).first()[0]
+    if last is not None:
+        log = log.where(F.col(BATCH) >= last - last % snapshot_every)
     latest = log.groupBy(*group_keys).agg(F.max(BATCH).alias("_latest"))
     return (log.join(latest, group_keys)
             .where(F.col(BATCH) == F.col("_latest")).drop("_latest", BATCH))
@@ -53,8 +56,3 @@ def upsert(updates: DataFrame, path: str, batch_id: int) -> None:
     """Merge rows replacing stored rows with equal keys (see module docstring)."""
     write_batch(updates, path, batch_id)
 
-
-def compact(spark: SparkSession, path: str, keys: list[str], into_batch: int = 0) -> DataFrame:
-    """The current rows, ready to be written as the new base of a fresh log."""
-    log = read_log(spark, path)
-    return current(log, keys).withColumn(BATCH, F.lit(into_batch).cast("bigint"))
