@@ -1,6 +1,8 @@
 """Run settings, word matching, windows and rankings on a small made-up feed."""
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +117,22 @@ def test_running_leaderboard_ends_at_related(spark, feed):
     last = [(r.hashtag, r["count"]) for r in board.where("step = 3").orderBy("rank").collect()]
     assert last == [("#fun", 3), ("#win", 3), ("#lose", 1)]
     assert board.where("step = 2").count() == 3  # an empty window repeats the board
+
+
+def test_running_leaderboard_equals_adding_up(spark):
+    pick, lengths = random.Random(2), {1: 37, 2: 1, 3: 64}
+    counts = [(run, step, f"#{tag}", pick.randint(1, 5)) for run, steps in lengths.items()
+              for step in range(steps) for tag in range(40) if pick.random() < 0.1]
+    want = set()
+    for run, steps in lengths.items():
+        totals = Counter()
+        for step in range(steps):
+            for _, _, tag, n in (c for c in counts if c[:2] == (run, step)):
+                totals[tag] += n
+            best = sorted(totals.items(), key=lambda x: (-x[1], x[0]))[:9]
+            want |= {(run, step, rank, *x) for rank, x in enumerate(best, 1)}
+    windows = spark.createDataFrame(counts, "run_id bigint, step bigint, term string, n bigint").selectExpr(
+        "run_id", "timestamp_seconds(60 * step) AS window_start", "term", "n")
+    runs = spark.createDataFrame([(r, 0, 60_000_000, n) for r, n in lengths.items()],
+                                 "run_id bigint, from_us bigint, window_us bigint, windows bigint")
+    assert {tuple(r) for r in terms.running_related(windows, runs).collect()} == want
