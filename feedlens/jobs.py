@@ -210,17 +210,12 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    rp = _run_posts(spark, data_dir)
-    toks = _keyword_tokens_of_runs(spark, data_dir, rp)
-    top = related_keywords_exact(spark, data_dir, rp)
-    return terms.term_timeline(toks, top, _runs(spark, data_dir), "keyword")
+    return terms.term_timeline(_keyword_tokens_of_runs(spark, data_dir), _runs(spark, data_dir), "keyword")
 
 
 def hashtag_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    rp = _run_posts(spark, data_dir)
-    toks = terms.run_hashtag_tokens(rp)
-    top = related_hashtags_exact(spark, data_dir, rp)
-    return terms.term_timeline(toks, top, _runs(spark, data_dir), "hashtag")
+    return terms.term_timeline(terms.run_hashtag_tokens(_run_posts(spark, data_dir)), _runs(spark, data_dir),
+                               "hashtag")
 
 
 def running_related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

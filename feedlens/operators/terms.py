@@ -113,7 +113,10 @@ def related_terms(merged: DataFrame, kind: str, label: str, k: int = RELATED_K)
 def exact_related_terms(tokens: DataFrame, runs: DataFrame, kind: str, label: str,
                         k: int = RELATED_K) -> DataFrame:
     """Top k terms by exact total over all of a run's posts (no per-window cut)."""
-    totals = tokens.groupBy("run_id", "term").agg(F.count(F.lit(1)).alias("total"))
+    return top_of_totals(tokens.groupBy("run_id", "term").agg(F.count(F.lit(1)).alias("total")), runs, kind, label, k)
+
+
+def top_of_totals(totals: DataFrame, runs: DataFrame, kind: str, label: str, k: int = RELATED_K) -> DataFrame:
     totals = exclude_tracked_term(
         totals.select("run_id", F.lit(None).cast("timestamp").alias("window_start"),
                       F.lit(kind).alias("kind"), "term", F.col("total").alias("n"),
@@ -123,15 +126,15 @@ def exact_related_terms(tokens: DataFrame, runs: DataFrame, kind: str, label: st
     return top.select("run_id", "rank", F.col("term").alias(label), F.col("total").alias("count"))
 
 
-def term_timeline(tokens: DataFrame, top: DataFrame, runs: DataFrame, label: str) -> DataFrame:
+def term_timeline(tokens: DataFrame, runs: DataFrame, kind: str) -> DataFrame:
     """Occurrences of each of a run's top terms in every observation window, zeros
-    included."""
-    chosen = top.select("run_id", F.col(label).alias("term"))
-    counts = (tokens.join(chosen, ["run_id", "term"], "left_semi")
-              .groupBy("run_id", "term", "window_index").agg(F.count(F.lit(1)).alias("n")))
+    included.  The tokens are counted once, for the totals and the windows alike."""
+    counts = tokens.groupBy("run_id", "term", "window_index").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    top = top_of_totals(counts.groupBy("run_id", "term").agg(F.sum("n").alias("total")), runs, kind, "term")
+    chosen = small_side(top.select("run_id", "term"), bound=runs)
     grid = period_grid(runs).join(chosen, "run_id")
     return (grid.join(counts, ["run_id", "term", "window_index"], "left")
-            .select("run_id", F.col("term").alias(label), "window_start",
+            .select("run_id", F.col("term").alias(kind), "window_start",
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
