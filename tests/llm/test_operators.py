@@ -47,6 +47,14 @@ def test_near_duplicates(spark, odd_docs):
     assert {(11, 11), (12, 11), (13, 11), (14, 14), (15, 15), (1, 1), (8, 1), (2, 2), (3, 3), (4, 4), (None, None)} <= set(got)
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    """Pages 2i and 2i + 1 also share the first words after the template; that alone makes them near copies."""
+    rows = [(i, f"{_text(1000, 1)} {_text(10, 1000 + i // 2)} {_text(32, 2000 + i)}") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(120)}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
