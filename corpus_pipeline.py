@@ -35,9 +35,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of exact or near copies."""
-    copies = near_duplicates.near_duplicates(docs).where("class_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keeps one document of each group of exact or near copies: that of the smallest id, if any has one.
+
+    Ids can be null or repeat, so rows are told apart by id and text; of equal rows one is kept.
+    """
+    row = F.xxhash64("doc_id", "text")
+    named = docs.select(row.alias("row"), "doc_id", "text")
+    rows = named.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).join(
+        near_duplicates.near_duplicates(named, "row").distinct(), "row").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "n"))
+    kept = rows.groupBy("class_id").agg(first.alias("kept")).select("kept.*")
+    copies = rows.join(kept, "row", "left_anti").select("row")
+    repeated = kept.where("n > 1").select("row").checkpoint()
+    docs = _whole(docs).withColumn("row", F.xxhash64("doc.doc_id", "doc.text")).join(copies, "row", "left_anti")
+    if not repeated.isEmpty():
+        once = docs.join(repeated, "row", "left_semi").groupBy("row").agg(F.first("doc").alias("doc"))
+        docs = docs.join(repeated, "row", "left_anti").unionByName(once)
+    return docs.select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
