@@ -8,6 +8,7 @@ and comparing them word by word confirms an occurrence.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -161,17 +162,17 @@ def _searcher(texts: list[str], ids: list[str | None], window: int):
     return search
 
 
-def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[tuple[list, list]]:
-    """Texts and ids of the items, in blocks of bounded size; one empty block if there are none."""
+def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[tuple[list, list, bool]]:
+    """Texts and ids of the items, in blocks of bounded size, and whether more follow; one empty block if none."""
     texts, ids, size = [], [], 0
     for key, value in items.select(F.col(item_id).cast("string"), text).toLocalIterator():
         if size >= BLOCK_BYTES:
-            yield texts, ids
+            yield texts, ids, True
             texts, ids, size = [], [], 0
         texts.append(value)
         ids.append(key)
         size += len(value or "")
-    yield texts, ids
+    yield texts, ids, False
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text",
@@ -182,13 +183,17 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text
     Its fields: n_words; spans, first word and word after the last of each passage, one
     after the other; items, ids of the items found, as text and sorted.  A null or empty
     text has no words.  Items without words are never found; passages of items without an
-    id count, but no id is listed.  Items are searched for block by block, all in the same
-    pass over the documents.  A column of the name ``result`` is replaced.
+    id count, but no id is listed.  Items are searched for block by block; the documents are
+    stored with what was found before the next block is fetched, so only one block is in
+    memory.  A column of the name ``result`` is replaced.
     """
-    hits = F.lit(None).cast(HITS)
-    for texts, ids in _item_blocks(items, item_id, item_text):
+    hits, stored = F.lit(None).cast(HITS), f"hits_{uuid.uuid4().hex}"
+    for texts, ids, more in _item_blocks(items, item_id, item_text):
         hits = _searcher(texts, ids, window)(F.col(text), hits)
-    return docs.withColumn(result, hits)
+        if more:
+            docs = docs.withColumn(stored, hits).checkpoint()
+            hits = F.col(stored)
+    return docs.withColumn(result, hits).drop(stored)
 
 
 def contamination(hits: str = "benchmark_hits", least_share: float = 0.05) -> dict[str, Column]:

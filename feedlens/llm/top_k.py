@@ -89,7 +89,8 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, key: str = "v
     Both tables have a bigint key and an array<bigint> vector.  Equal scores are ranked by
     key; a row is never its own result.  Of vectors of different lengths, the shorter one
     goes on with zeros.  Vectors that are null or hold a null take no part.  Queries are
-    searched for block by block, each block over all candidates.
+    searched for block by block, each block over all candidates; its result is stored before
+    the next one is fetched, so only one block is in memory.
     """
     whole = F.col(vector).isNotNull() & ~F.exists(vector, lambda x: x.isNull()) & F.col(key).isNotNull()
     candidates, queries = (df.where(whole).select(key, vector) for df in (candidates, queries))
@@ -102,7 +103,8 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, key: str = "v
             row[:len(v)] = v
         exact = width * float(largest) * float(np.abs(rows).max(initial=0)) < 2 ** 53
         search = _searcher(ids, rows.astype(np.float64) if exact else rows, k)
-        found = found.unionByName(candidates.mapInArrow(search, "query_id bigint, id bigint, score bigint"))
+        found = found.unionByName(
+            candidates.mapInArrow(search, "query_id bigint, id bigint, score bigint").checkpoint())
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", ranked).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(key), "score")

@@ -182,3 +182,26 @@ def test_top_k_against_brute_force(spark):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         assert sorted((r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] == q) == [
             (n + 1, i, -s) for n, (s, i) in enumerate(best)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_one_block_of_queries_is_in_memory(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, [i % 7, i % 5]) for i in range(40)], "vec_id bigint, vector array<bigint>")
+    want = sorted(top_k.exact_top_k(rows, rows, 3).collect())
+    monkeypatch.setattr(top_k, "QUERY_BLOCK", 9)
+    found = top_k.exact_top_k(rows, rows, 3)
+    assert "MapInArrow" not in _plan(found)
+    assert sorted(found.collect()) == want
+
+
+def test_one_block_of_benchmark_items_is_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 10)
+    docs = spark.createDataFrame([(1, "a b c d e f g h"), (2, "x")], "doc_id int, text string")
+    items = spark.createDataFrame(list(enumerate(["a b c d e f", "c d e f g h", "x", "q r s t u v"])), "item_id int, text string")
+    found = decontamination.find_benchmark_passages(docs, items, window=4)
+    assert _plan(found).count("search(") == 1
+    assert found.columns == ["doc_id", "text", "benchmark_hits"]
+    assert {r["doc_id"]: r["benchmark_hits"]["items"] for r in found.collect()} == {1: ["0", "1"], 2: ["2"]}
