@@ -28,7 +28,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents without a letter, or in none of the learned languages."""
+    """Leaves out documents without a letter, and all if no language was learned.
+
+    A text in a language that was not learned counts as the most similar learned one, and stays.
+    """
     model = language_id.train_language_model(docs.where(samples.fold("doc_id", 4) != 2))
     found = language_id.predict_language(_whole(docs), model, text="doc.text", result="language")
     return found.where(F.col("language.lang_pred") != language_id.UNKNOWN).select("doc.*")
