@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontamination, language_id, near_duplicates, packing, quality, samples, token_attribution,
-               top_k, toxicity)
+from . import (decontamination, language_id, near_duplicates, packing, quality, repeated_passages, samples,
+               token_attribution, top_k, toxicity, whitening)
 
 #: A document passes as good from this score on, and as toxic from that.
 LEAST_QUALITY, LEAST_TOXICITY = 0.3, 0.5
@@ -78,9 +78,38 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (samples.fold("doc_id", 4) == 2).alias("held_out"), "language.*")
 
 
+def vectors(spark: SparkSession, folder: str, steps: int) -> DataFrame:
+    """The table of embeddings with components as whole numbers of 1/steps, as ``vector``.
+
+    Rows whose embedding is null or holds null or non-finite components are left out.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return table(spark, folder, "embeddings").where(finite).select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(x.cast("double") * steps)).alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five rows with the highest inner products for every fiftieth vector, in steps of 1/256."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = table(spark, folder, "embeddings").where(finite).select("vec_id", F.transform(
-        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
-    return top_k.exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+    rows = vectors(spark, folder, 256)
+    return top_k.exact_top_k(rows.where("vec_id % 50 = 0"), rows, 5)
+
+
+def whitened_components(rows: DataFrame) -> DataFrame:
+    """Each vector's 16 leading components, uncorrelated and of variance 1: one row for each.
+
+    rows: vec_id and vector, an array<bigint>.
+    """
+    model = whitening.fit_whitening(rows)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whitening.whiten(rows, model).select(
+        "vec_id", F.lit(model.n).cast("bigint").alias("n"), F.col("whitened.deviation").try_cast("bigint").alias("deviation"),
+        F.posexplode("whitened.components").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get(explained, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one holds too."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select(
+        "doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))

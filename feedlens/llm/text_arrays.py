@@ -19,6 +19,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
+#: Bytes of words that only white space separates, instead of letters and digits alone.
+UNSPACED = np.ones(256, bool)
+UNSPACED[9:14] = UNSPACED[32] = False
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -80,10 +83,10 @@ def _prefix_sums(data: np.ndarray) -> np.ndarray:
     return sums
 
 
-def words(part: Slice) -> Words:
-    """Finds the words of a slice; equal words have equal fingerprints."""
+def words(part: Slice, kind: np.ndarray = _IN_WORD) -> Words:
+    """Finds the words of a slice, made up of bytes of a kind; equal words have equal fingerprints."""
     data, bounds = part.data, part.bounds
-    inside = _IN_WORD[data]
+    inside = kind[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
