@@ -6,16 +6,15 @@ Every run of 25 words of every text is looked up in the index, and hits in sever
 are extended to all runs of fifty words around them.  Successive runs of fifty words that
 also start in an earlier document make up the longest passages that repeat.
 
-Looking up works on packed fingerprints, which are dealt into buckets by their first bits.
-What is frequent within a part of a task is known there to repeat and is asked for once, so
-that no bucket grows with the number of copies of a passage.
+Both steps deal packed fingerprints into buckets by their first bits.  A task settles first
+what it can see to repeat among its own texts, and sends one of several equal fingerprints to
+the bucket, so that no bucket grows with the number of copies of a passage.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_location
-from .text_arrays import UNSPACED, Words, join_parts, mix, slices, words
+from .text_arrays import UNSPACED, Slice, Words, mix, slices, words
 
 PASSAGE_WORDS = 50
-#: Runs of words whose fingerprints one bucket holds, and that a task sorts at a time.
+#: Runs of words whose fingerprints one bucket holds, and that a task compares at a time.
 BUCKET_RUNS, PART_RUNS = 1 << 22, 1 << 22
-#: Texts in a part at most, so that two bytes number them; a slice adds no more than 40,000.
+#: A part is closed from so many texts on, too.
 PART_TEXTS = 1 << 14
-#: Runs of which each makes up more than this share of all repeated ones are joined by broadcast.
-FREQUENT = 10_000
 
 
 def runs(found: Words, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -51,118 +48,192 @@ def _numbers(found: Words) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Sorted values with their bytes of equal rank together, which compresses well."""
+    """Values with their bytes of equal rank together, which compresses better."""
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _from_planes(packed: bytes, dtype) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+def _from_planes(packed: bytes, dtype: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(dtype.itemsize, -1).T).view(dtype).ravel()
 
 
-_REQUEST = "bucket int, known boolean, names binary, owner binary, value binary, block binary"
-_HITS = pa.schema([("row", pa.int64()), ("hits", pa.list_(pa.int64()))])
+class Runs:
+    """Some runs of words: the texts that hold them (id and row), which one each is in, and columns of numbers.
 
+    Runs stand in the order of the texts."""
 
-def _requests(bits: int, size: int):
-    """Packs the fingerprints of all runs of a task's texts for the buckets that look them up.
+    def __init__(self, texts: np.ndarray, owner: np.ndarray, *columns: np.ndarray):
+        self.texts, self.owner, self.columns = texts, owner, columns
 
-    Of a run in several texts, one goes to its bucket; all are hits (``known``) in any case."""
-    def request(bucket, known, names, owner, value, block):
-        here, owner = np.unique(owner, return_inverse=True)
-        return {"bucket": int(bucket), "known": known, "names": names[here].tobytes(),
-                "owner": owner.astype(np.uint16).tobytes(), "value": _planes(value), "block": np.packbits(block).tobytes()}
+    def __getitem__(self, which: np.ndarray) -> Runs:
+        return Runs(self.texts, self.owner[which], *(c[which] for c in self.columns))
 
-    def packed(parts: list[tuple]) -> Iterator[dict]:
-        value, owner, block, names = (np.concatenate(p) for p in zip(*parts))
+    @staticmethod
+    def joined(parts: list[Runs]) -> Runs:
+        before = np.cumsum([0, *(len(p.texts) for p in parts)])
+        return Runs(np.concatenate([p.texts for p in parts]), np.concatenate([p.owner + n for p, n in zip(parts, before)]),
+                    *(np.concatenate(c) for c in zip(*(p.columns for p in parts))))
+
+    def packed(self, bucket: int, settled: bool) -> pa.RecordBatch:
+        """A row for a bucket; ``settled`` runs are known to belong to the result."""
+        new = np.diff(self.owner, prepend=-1) != 0
+        row = {"bucket": bucket, "settled": settled, "texts": self.texts[self.owner[new]].tobytes(),
+               "owner": _planes((np.cumsum(new) - 1).astype(np.uint32)),
+               "columns": [_planes(c) for c in self.columns], "kinds": [c.dtype.str for c in self.columns]}
+        return pa.RecordBatch.from_pylist([row], _PACKED_ARROW)
+
+    @staticmethod
+    def unpacked(row: dict) -> Runs:
+        return Runs(np.frombuffer(row["texts"], np.int64).reshape(-1, 2), _from_planes(row["owner"], np.dtype(np.uint32)),
+                    *(_from_planes(c, np.dtype(kind)) for c, kind in zip(row["columns"], row["kinds"])))
+
+    def by_text(self, which: np.ndarray) -> pa.Table:
+        """One row for each text with any of these runs, and the last column's numbers of them."""
+        own, numbers = self.owner[which], self.columns[-1][which].view(np.int32)
+        edges = np.append(np.flatnonzero(np.diff(own, prepend=-1)), len(own)).astype(np.int32)
+        ids, rows = self.texts[own[edges[:-1]]].T
+        return pa.Table.from_arrays([pa.array(ids), pa.array(rows), pa.ListArray.from_arrays(pa.array(edges), pa.array(numbers))],
+                                    ["id", "row", "found"])
+
+
+_PACKED = "bucket int, settled boolean, texts binary, owner binary, columns array<binary>, kinds array<string>"
+_PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("texts", pa.binary()), ("owner", pa.binary()),
+                           ("columns", pa.list_(pa.binary())), ("kinds", pa.list_(pa.string()))])
+
+
+def _grouped(*keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each group of equal keys begins in an order that brings them together, and its size."""
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= np.diff(key[order]) != 0
+    begins = np.flatnonzero(new)
+    return begins, np.diff(begins, append=len(order))
+
+
+class Index:
+    """First step: which runs are a block of some text, and are in several.  Columns: block, value."""
+
+    @staticmethod
+    def settle(found: Runs) -> tuple[np.ndarray, np.ndarray]:
+        """Runs that several texts of a part hold, which count as found, and one of each to ask for."""
+        block, value = found.columns
+        order = np.argsort(value)
+        begins, sizes = _grouped(value, order=order)
+        block[order[begins]] = np.maximum.reduceat(block[order], begins)
+        owner = found.owner[order]
+        several = np.minimum.reduceat(owner, begins) < np.maximum.reduceat(owner, begins)
+        return order[np.repeat(several, sizes)], order[begins]
+
+    @staticmethod
+    def answer(found: Runs) -> np.ndarray:
+        block, value = found.columns
         order = np.argsort(value)
-        value, owner, block = value[order], owner[order], block[order]
-        begins = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
-        low, high = np.minimum.reduceat(owner, begins), np.maximum.reduceat(owner, begins)
-        several = np.repeat(low < high, np.diff(begins, append=len(value)))
-        if several.any():
-            spread = int(names[0]) % (1 << bits)
-            yield request(spread, True, names, owner[several], value[several], block[:0])
-        value, block = value[begins], np.logical_or.reduceat(block, begins)
-        bucket = (value >> np.uint64(32)).astype(np.int64)
-        edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+        begins, sizes = _grouped(value, order=order)
+        return order[np.repeat((sizes > 1) & (np.maximum.reduceat(block[order], begins) > 0), sizes)]
+
+
+class Passages:
+    """Second step: which runs a text with a smaller id holds too.  Columns: two fingerprints, start."""
+
+    @staticmethod
+    def settle(found: Runs) -> tuple[np.ndarray, np.ndarray]:
+        """Runs for which that text is in the same part, and the first text's run of each to ask for."""
+        a, b, _ = found.columns
+        ids = found.texts[found.owner, 0]
+        order = np.lexsort((ids, b, a))
+        begins, sizes = _grouped(a, b, order=order)
+        return order[ids[order] > np.repeat(ids[order[begins]], sizes)], order[begins]
+
+    @staticmethod
+    def answer(found: Runs) -> np.ndarray:
+        return Passages.settle(found)[0]
+
+
+def _ask(parts: Iterator[Runs], settle: Callable, key: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Settles what it can within each part of some texts' runs, and deals the rest by the column ``key``."""
+    def deal(found: Runs) -> Iterator[pa.RecordBatch]:
+        settled, asked = (np.sort(which) for which in settle(found))
+        bucket = (found.columns[key] >> np.uint64(64 - bits)).astype(np.int32)
+        if key == 1:  # a bucket's values differ enough in the next 32 bits
+            found = Runs(found.texts, found.owner, found.columns[0],
+                         (found.columns[1] >> np.uint64(32 - bits)).astype(np.uint32))
+        if len(settled):  # any bucket passes these on
+            yield found[settled].packed(int(bucket[settled[0]]), True)
+        asked = asked[np.argsort(bucket[asked], kind="stable")]
+        edges = np.append(np.flatnonzero(np.diff(bucket[asked], prepend=-1)), len(asked))
         for a, b in zip(edges, edges[1:]):
-            yield request(bucket[a], False, names, low[a:b], value[a:b].astype(np.uint32), block[a:b])
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()),
-                            *((c, pa.binary()) for c in ("names", "owner", "value", "block"))])
-        parts, n_runs, n_texts = [], 0, 0
+            yield found[asked[a:b]].packed(int(bucket[asked[a]]), False)
+
+    held: list[Runs] = []
+    for part in parts:
+        if len(part.owner):
+            held.append(part)
+        if sum(len(p.owner) for p in held) >= PART_RUNS or sum(len(p.texts) for p in held) >= PART_TEXTS:
+            yield from deal(Runs.joined(held))
+            held = []
+    if held:
+        yield from deal(Runs.joined(held))
+
+
+def _answer(answer: Callable) -> Callable[[pa.Table], pa.Table]:
+    def bucket(requests: pa.Table) -> pa.Table:
+        tables, asked = [], []
+        for row in requests.to_pylist():
+            found = Runs.unpacked(row)
+            if row["settled"]:
+                tables.append(found.by_text(np.arange(len(found.owner))))
+            else:
+                asked.append(found)
+        if asked:
+            found = Runs.joined(asked)
+            tables.append(found.by_text(np.sort(answer(found))))
+        return pa.concat_tables(tables)
+    return bucket
+
+
+def _found(requests: DataFrame, step: type) -> DataFrame:
+    """The numbers found for each text, as an array of arrays."""
+    answers = requests.groupBy("bucket").applyInArrow(_answer(step.answer), "id bigint, row bigint, found array<int>")
+    return answers.groupBy("id", "row").agg(F.collect_list("found").alias("found"))
+
+
+def _of_texts(found: Words, first: np.ndarray, part: Slice, batch: pa.RecordBatch, *columns: np.ndarray) -> Runs:
+    """Runs of a slice, from their first words; the batch's first columns are id and row."""
+    text, owner = np.unique(found.text[first], return_inverse=True)
+    names = np.stack([batch.column(i).to_numpy()[part.row + text] for i in (0, 1)], axis=1)
+    return Runs(names, owner.astype(np.int32), *columns)
+
+
+def _blocks(bits: int, size: int):
+    """Asks for all runs of ``size`` words."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
         for batch in batches:
-            rows = batch.column(0).to_numpy()
-            for part in slices(batch.column(1), lower=False):
+            for part in slices(batch.column(2), lower=False):
                 found = words(part, UNSPACED)
                 first, value = runs(found, size)
-                if not len(first):
-                    continue
-                text, owner = np.unique(found.text[first], return_inverse=True)
-                parts.append((value >> np.uint64(32 - bits), owner + n_texts, _numbers(found)[first] % size == 0,
-                              rows[part.row + text]))
-                n_runs, n_texts = n_runs + len(first), n_texts + len(text)
-                if n_runs >= PART_RUNS or n_texts >= PART_TEXTS:
-                    yield from (pa.RecordBatch.from_pylist([r], schema) for r in packed(parts))
-                    parts, n_runs, n_texts = [], 0, 0
-        if parts:
-            yield from (pa.RecordBatch.from_pylist([r], schema) for r in packed(parts))
-    return ask
-
-
-def _look_up(requests: pa.Table) -> pa.Table:
-    """The hits of one bucket: runs in several parts that are a block of some text, and all known ones."""
-    row, hit, asked = [], [], []
-    for r in requests.to_pylist():
-        names, owner = np.frombuffer(r["names"], np.int64), np.frombuffer(r["owner"], np.uint16)
-        if r["known"]:
-            row.append(names[owner])
-            hit.append(_from_planes(r["value"], np.uint64).view(np.int64))
-        else:
-            value = _from_planes(r["value"], np.uint32)
-            asked.append((value, names[owner], np.unpackbits(np.frombuffer(r["block"], np.uint8), count=len(value))))
-            bucket = r["bucket"]
-    if asked:
-        value, name, block = (np.concatenate(p) for p in zip(*asked))
-        order = np.argsort(value)
-        value, name, block = value[order], name[order], block[order]
-        begins = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
-        sizes = np.diff(begins, append=len(value))
-        repeated = np.repeat((sizes > 1) & (np.maximum.reduceat(block, begins) > 0), sizes)
-        row.append(name[repeated])
-        hit.append(value[repeated].astype(np.int64) + (bucket << 32))
-    row, hit = join_parts(row, np.int64), join_parts(hit, np.int64)
-    order = np.argsort(row)
-    row, hit = row[order], hit[order]
-    begins = np.flatnonzero(np.r_[True, row[1:] != row[:-1]]) if len(row) else np.zeros(0, np.int64)
-    edges = pa.array(np.append(begins, len(row)).astype(np.int32))
-    return pa.Table.from_arrays([pa.array(row[begins]), pa.ListArray.from_arrays(edges, pa.array(hit))], schema=_HITS)
-
-
-def _extend(bits: int, size: int, passage: int, id_type: pa.DataType):
-    """All runs of ``passage`` words around the hits of each text, by two fingerprints."""
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                block = (_numbers(found)[first] % size == 0).astype(np.uint8)
+                yield _of_texts(found, first, part, batch, block, value)
+    return lambda batches: _ask(parts(batches), Index.settle, 1, bits)
+
+
+def _around(bits: int, size: int, passage: int):
+    """Asks for all runs of ``passage`` words around the hits of each text."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
         for batch in batches:
-            ids, rows, texts, hits = batch.columns
-            for part in slices(texts, lower=False):
+            for part in slices(batch.column(2), lower=False):
                 found = words(part, UNSPACED)
                 first, value = runs(found, size)
-                known = hits.slice(part.row, len(part.bounds) - 1).flatten().flatten().to_numpy()
-                at = first[np.isin((value >> np.uint64(32 - bits)).view(np.int64), known)]
+                hits = batch.column(3).slice(part.row, len(part.bounds) - 1).flatten().flatten().to_numpy()
+                at = first[np.isin((value >> np.uint64(32 - bits)).astype(np.uint32).view(np.int32), hits)]
                 near = np.zeros(len(found.hash), bool)
                 for back in range(passage - size + 1):
                     near[at[at >= back] - back] = True
                 first, a = runs(found, passage)
                 _, b = runs(found, passage, seed=1)
                 near = near[first]
-                first, a, b = first[near], a[near].view(np.int64), b[near].view(np.int64)
-                text = pa.array(part.row + found.text[first])
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(text).cast(id_type), rows.take(text), pa.array(_numbers(found)[first].astype(np.int32)),
-                     pa.array(a), pa.array(b)], ["id", "row", "start", "a", "b"])
-    return extend
+                first, a, b = first[near], a[near], b[near].astype(np.uint32)
+                yield _of_texts(found, first, part, batch, a, b, _numbers(found)[first].astype(np.uint32))
+    return lambda batches: _ask(parts(batches), Passages.settle, 0, bits)
 
 
 def _spans(passage: int):
@@ -170,7 +241,7 @@ def _spans(passage: int):
         """Words covered by the runs that start at the given ones, as spans that do not touch."""
         found = []
         for own in starts:
-            own = np.sort(own.values.to_numpy())
+            own = np.unique(own.values.flatten().to_numpy())
             new = np.flatnonzero(np.r_[True, np.diff(own) > passage])
             found.append([{"first": a, "last": b + passage} for a, b in
                           zip(own[new].tolist(), own[np.append(new[1:], len(own)) - 1].tolist())])
@@ -193,41 +264,25 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         ["n_words", "n_removed", "text"])
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       passage: int = PASSAGE_WORDS) -> DataFrame:
     """Spans of words that also occur, as part of a passage, in a document with a smaller key.
 
     Columns id, row (a fingerprint of key and text, as keys may repeat) and spans, with one
-    row for each document that has any.
+    row for each document that has any.  The key is a whole number.
     """
     size = (passage + 1) // 2
-    rows = docs.select(F.col(key).alias("id"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text")).where(
-        "id IS NOT NULL AND text IS NOT NULL")
+    rows = docs.select(F.col(key).cast("bigint").alias("id"), F.xxhash64(key, text).alias("row"),
+                       F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     letters = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     bits = max(1, min(24, math.ceil(math.log2(max(1, letters / 6 / BUCKET_RUNS)))))
-    folder = new_location(docs.sparkSession, f"passages-{uuid.uuid4().hex[:8]}")
-
-    hits = rows.select("row", "text").mapInArrow(_requests(bits, size), _REQUEST).groupBy("bucket").applyInArrow(
-        _look_up, "row bigint, hits array<bigint>").groupBy("row").agg(F.collect_list("hits").alias("hits"))
-    id_type = docs.select(F.col(key).alias("id")).schema["id"].dataType
-    found = _stored(rows.join(hits, "row").select("id", "row", "text", "hits").mapInArrow(
-        _extend(bits, size, passage, docs.select(key).limit(0).toArrow().schema[0].type),
-        f"id {id_type.simpleString()}, row bigint, start int, a bigint, b bigint"), f"{folder}/runs")
-    first = _stored(found.groupBy("a", "b").agg(
-        F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n")).where("least < most").drop("most"),
-        f"{folder}/first")
-    # No more than FREQUENT runs can each make up more than this share of all.
-    often = F.col("n") > found.count() / FREQUENT
-    found = found.join(F.broadcast(first.where(often).drop("n")), ["a", "b"], "left")
-    again = found.where("least IS NULL").drop("least").join(first.where(~often).drop("n"), ["a", "b"])
-    again = again.unionByName(found.where("least IS NOT NULL")).where("id > least")
-    starts = again.groupBy("id", "row").agg(F.collect_set("start").alias("starts"))
-    return _stored(starts.select("id", "row", _spans(passage)("starts").alias("spans")), f"{folder}/spans")
+    hits = _found(rows.mapInArrow(_blocks(bits, size), _PACKED), Index)
+    around = rows.join(hits, ["id", "row"]).select("id", "row", "text", "found")
+    starts = _found(around.mapInArrow(_around(bits, size, passage), _PACKED), Passages)
+    # Stored, so that Spark knows its size when it joins the documents.
+    folder = new_location(docs.sparkSession, "repeated-passages")
+    starts.select("id", "row", _spans(passage)("found").alias("spans")).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", passage: int = PASSAGE_WORDS,
@@ -242,7 +297,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", pas
     spans = repeated_passages(docs, key, text, passage)
     whole = docs.select(F.struct("*").alias("doc"))
     own = F.xxhash64(f"doc.{key}", f"doc.{text}")
-    joined = whole.join(spans, (F.col(f"doc.{key}") == F.col("id")) & (own == F.col("row")), "left")
+    joined = whole.join(spans, (F.col(f"doc.{key}").cast("bigint") == F.col("id")) & (own == F.col("row")), "left")
     without = F.arrow_udf(_without, "struct<n_words: bigint, n_removed: bigint, text: string>")
     kept = joined.select("doc", without(f"doc.{text}", "spans").alias("kept"))
     names = [c for c in docs.columns if c.lower() != result.lower()]
