@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_location
 from .text_arrays import UNSPACED, Slice, Words, mix, slices, words
 
 PASSAGE_WORDS = 50
@@ -76,20 +75,21 @@ class Runs:
     def packed(self, bucket: int, settled: bool) -> pa.RecordBatch:
         """A row for a bucket; ``settled`` runs are known to belong to the result."""
         new = np.diff(self.owner, prepend=-1) != 0
-        row = {"bucket": bucket, "settled": settled, "texts": self.texts[self.owner[new]].tobytes(),
+        row = {"bucket": bucket, "settled": settled, "texts": _planes(self.texts[self.owner[new]].ravel()),
                "owner": _planes((np.cumsum(new) - 1).astype(np.uint32)),
                "columns": [_planes(c) for c in self.columns], "kinds": [c.dtype.str for c in self.columns]}
         return pa.RecordBatch.from_pylist([row], _PACKED_ARROW)
 
     @staticmethod
     def unpacked(row: dict) -> Runs:
-        return Runs(np.frombuffer(row["texts"], np.int64).reshape(-1, 2), _from_planes(row["owner"], np.dtype(np.uint32)),
+        return Runs(_from_planes(row["texts"], np.dtype(np.int64)).reshape(-1, 2), _from_planes(row["owner"], np.dtype(np.uint32)),
                     *(_from_planes(c, np.dtype(kind)) for c, kind in zip(row["columns"], row["kinds"])))
 
-    def by_text(self, which: np.ndarray) -> pa.Table:
-        """One row for each text with any of these runs, and the last column's numbers of them."""
-        own, numbers = self.owner[which], self.columns[-1][which].view(np.int32)
-        edges = np.append(np.flatnonzero(np.diff(own, prepend=-1)), len(own)).astype(np.int32)
+    def numbers(self, by_text: bool) -> pa.Table:
+        """The last column's numbers, in a row for each text or for each run."""
+        own, numbers = self.owner, self.columns[-1].view(np.int32)
+        begins = np.flatnonzero(np.diff(own, prepend=-1)) if by_text else np.arange(len(own))
+        edges = np.append(begins, len(own)).astype(np.int32)
         ids, rows = self.texts[own[edges[:-1]]].T
         return pa.Table.from_arrays([pa.array(ids), pa.array(rows), pa.ListArray.from_arrays(pa.array(edges), pa.array(numbers))],
                                     ["id", "row", "found"])
@@ -137,12 +137,13 @@ class Passages:
 
     @staticmethod
     def settle(found: Runs) -> tuple[np.ndarray, np.ndarray]:
-        """Runs for which that text is in the same part, and the first text's run of each to ask for."""
+        """Runs for which that text is in the same part, and those of each run's first text to ask for."""
         a, b, _ = found.columns
         ids = found.texts[found.owner, 0]
         order = np.lexsort((ids, b, a))
         begins, sizes = _grouped(a, b, order=order)
-        return order[ids[order] > np.repeat(ids[order[begins]], sizes)], order[begins]
+        later = ids[order] > np.repeat(ids[order[begins]], sizes)
+        return order[later], order[~later]
 
     @staticmethod
     def answer(found: Runs) -> np.ndarray:
@@ -181,12 +182,12 @@ def _answer(answer: Callable) -> Callable[[pa.Table], pa.Table]:
         for row in requests.to_pylist():
             found = Runs.unpacked(row)
             if row["settled"]:
-                tables.append(found.by_text(np.arange(len(found.owner))))
+                tables.append(found.numbers(by_text=True))
             else:
                 asked.append(found)
         if asked:
             found = Runs.joined(asked)
-            tables.append(found.by_text(np.sort(answer(found))))
+            tables.append(found[answer(found)].numbers(by_text=False))
         return pa.concat_tables(tables)
     return bucket
 
@@ -268,21 +269,21 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       passage: int = PASSAGE_WORDS) -> DataFrame:
     """Spans of words that also occur, as part of a passage, in a document with a smaller key.
 
-    Columns id, row (a fingerprint of key and text, as keys may repeat) and spans, with one
-    row for each document that has any.  The key is a whole number.
+    Columns id, row and spans, with one row for each document that has any.  The key is a whole
+    number.  row tells documents apart that share a key: a fingerprint of the text, or 0
+    throughout if no key repeats.
     """
     size = (passage + 1) // 2
-    rows = docs.select(F.col(key).cast("bigint").alias("id"), F.xxhash64(key, text).alias("row"),
-                       F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where(
+        "id IS NOT NULL AND text IS NOT NULL")
+    unique = rows.groupBy("id").count().where("count > 1").isEmpty()
+    rows = rows.select("id", (F.lit(0).cast("bigint") if unique else F.xxhash64("text")).alias("row"), "text")
     letters = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     bits = max(1, min(24, math.ceil(math.log2(max(1, letters / 6 / BUCKET_RUNS)))))
     hits = _found(rows.mapInArrow(_blocks(bits, size), _PACKED), Index)
     around = rows.join(hits, ["id", "row"]).select("id", "row", "text", "found")
     starts = _found(around.mapInArrow(_around(bits, size, passage), _PACKED), Passages)
-    # Stored, so that Spark knows its size when it joins the documents.
-    folder = new_location(docs.sparkSession, "repeated-passages")
-    starts.select("id", "row", _spans(passage)("found").alias("spans")).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    return starts.select("id", "row", _spans(passage)("found").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", passage: int = PASSAGE_WORDS,
@@ -296,8 +297,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", pas
     """
     spans = repeated_passages(docs, key, text, passage)
     whole = docs.select(F.struct("*").alias("doc"))
-    own = F.xxhash64(f"doc.{key}", f"doc.{text}")
-    joined = whole.join(spans, (F.col(f"doc.{key}").cast("bigint") == F.col("id")) & (own == F.col("row")), "left")
+    own = F.col("row").isin(0, F.xxhash64(f"doc.{text}"))
+    # The same kind of join at every size, so that memory does not depend on what repeats.
+    joined = whole.join(spans.hint("merge"), (F.col(f"doc.{key}").cast("bigint") == F.col("id")) & own, "left")
     without = F.arrow_udf(_without, "struct<n_words: bigint, n_removed: bigint, text: string>")
     kept = joined.select("doc", without(f"doc.{text}", "spans").alias("kept"))
     names = [c for c in docs.columns if c.lower() != result.lower()]

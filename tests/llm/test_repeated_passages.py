@@ -50,10 +50,10 @@ def test_copies_beyond_one_part(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "PART_TEXTS", 3)
     monkeypatch.setattr(repeated_passages, "slices", functools.partial(text_arrays.slices, size=1))
     passage = " ".join(f"w{i}" for i in range(80))
-    rows = [(i, f"{i} {passage} {i}" if i % 3 else " ".join(f"{i}-{j}" for j in range(60))) for i in range(50)]
+    rows = [(i, f"{i} {passage} {i} {passage}" if i % 3 else " ".join(f"{i}-{j}" for j in range(60))) for i in range(50)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
     got = {r["doc_id"]: r["kept"]["n_removed"] for r in repeated_passages.remove_repeats(docs).collect()}
-    assert got == {i: 80 if i % 3 and i > 1 else 0 for i in range(50)}
+    assert got == {i: 160 if i % 3 and i > 1 else 0 for i in range(50)}
 
 
 def test_no_documents(spark):
