@@ -150,6 +150,20 @@ class Passages:
         return Passages.settle(found)[0]
 
 
+def _thinned(settle: Callable, passage: int) -> Callable:
+    """Leaves out settled runs whose words are covered by others: of successive ones, most."""
+    def thinned(found: Runs) -> tuple[np.ndarray, np.ndarray]:
+        settled, asked = settle(found)
+        settled = np.sort(settled)
+        start, owner = found.columns[-1][settled].astype(np.int64), found.owner[settled]
+        new = np.ones(len(settled) + 1, bool)
+        new[1:-1] = (np.diff(start) != 1) | (np.diff(owner) != 0)
+        begins = np.flatnonzero(new[:-1])
+        place = np.arange(len(settled)) - np.repeat(begins, np.diff(begins, append=len(settled)))
+        return settled[(place % passage == 0) | new[1:]], asked
+    return thinned
+
+
 def _ask(parts: Iterator[Runs], settle: Callable, key: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Settles what it can within each part of some texts' runs, and deals the rest by the column ``key``."""
     def deal(found: Runs) -> Iterator[pa.RecordBatch]:
@@ -159,7 +173,7 @@ def _ask(parts: Iterator[Runs], settle: Callable, key: int, bits: int) -> Iterat
             found = Runs(found.texts, found.owner, found.columns[0],
                          (found.columns[1] >> np.uint64(32 - bits)).astype(np.uint32))
         if len(settled):  # any bucket passes these on
-            yield found[settled].packed(int(bucket[settled[0]]), True)
+            yield Runs(found.texts, found.owner, found.columns[-1])[settled].packed(int(bucket[settled[0]]), True)
         asked = asked[np.argsort(bucket[asked], kind="stable")]
         edges = np.append(np.flatnonzero(np.diff(bucket[asked], prepend=-1)), len(asked))
         for a, b in zip(edges, edges[1:]):
@@ -234,7 +248,7 @@ def _around(bits: int, size: int, passage: int):
                 near = near[first]
                 first, a, b = first[near], a[near], b[near].astype(np.uint32)
                 yield _of_texts(found, first, part, batch, a, b, _numbers(found)[first].astype(np.uint32))
-    return lambda batches: _ask(parts(batches), Passages.settle, 0, bits)
+    return lambda batches: _ask(parts(batches), _thinned(Passages.settle, passage), 0, bits)
 
 
 def _spans(passage: int):
@@ -275,7 +289,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     size = (passage + 1) // 2
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where(
-        "id IS NOT NULL AND text IS NOT NULL")
+        F.col("id").isNotNull() & (F.octet_length("text") >= 2 * passage - 1))
     unique = rows.groupBy("id").count().where("count > 1").isEmpty()
     rows = rows.select("id", (F.lit(0).cast("bigint") if unique else F.xxhash64("text")).alias("row"), "text")
     letters = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
