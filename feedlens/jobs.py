@@ -20,7 +20,8 @@ from .plans import ingest, report, training
 from .sources import corpus, feed_json, framed
 from .session import apply_defaults, job_location
 from .sources.tables import FEED_POSTS, read_table, stream_table
-from .streaming import feed, framed_stream, live
+from .streaming import changes, feed, framed_stream, live, tracked
+from .streaming.ledger import Ledger
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -418,7 +419,7 @@ def _run_stream(query) -> None:
 
 
 def live_track_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    where = job_location(spark, "live-track", data_dir)
+    where = job_location(spark, "live-track", data_dir, _runs(spark, data_dir))
     _run_stream(live.start_window_counts(spark, _stream_posts(spark, data_dir),
                                          _runs(spark, data_dir), f"{where}/windows",
                                          f"{where}/checkpoint"))
@@ -429,7 +430,7 @@ def _window_counts_for(spark, data_dir, tumbling: bool) -> DataFrame:
     runs = _runs(spark, data_dir)
     runs = runs.where(F.col("window_s") == F.col("slide_s")) if tumbling else \
         runs.where(F.col("window_s") > F.col("slide_s"))
-    where = job_location(spark, "tumbling" if tumbling else "sliding", data_dir)
+    where = job_location(spark, "tumbling" if tumbling else "sliding", data_dir, runs)
     _run_stream(live.start_window_counts(spark, _stream_posts(spark, data_dir), runs,
                                          f"{where}/windows", f"{where}/checkpoint"))
     return live.stored_window_counts(spark, f"{where}/windows")
@@ -445,15 +446,20 @@ def stream_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_window_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's top terms; SQL can read them as ``window_rankings`` while the stream runs."""
-    where = job_location(spark, "rankings", data_dir)
+    where = job_location(spark, "rankings", data_dir, _runs(spark, data_dir), _stop_words(spark, data_dir))
     _run_stream(live.start_window_rankings(
         spark, _stream_posts(spark, data_dir), _runs(spark, data_dir), _stop_words(spark, data_dir),
         f"{where}/rankings", f"{where}/checkpoint", view="window_rankings"))
     return live.stored_rankings(spark, f"{where}/rankings")
 
 
+def scores_location(spark: SparkSession, data_dir: str) -> str:
+    """Where score_posts_stream keeps its predictions and positive counts."""
+    return job_location(spark, "scores", data_dir, _runs(spark, data_dir), _corpus(spark, data_dir))
+
+
 def score_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    where = job_location(spark, "scores", data_dir)
+    where = scores_location(spark, data_dir)
     _run_stream(live.start_scoring(spark, _stream_posts(spark, data_dir), _runs(spark, data_dir),
                                    _model(spark, data_dir), f"{where}/predictions", f"{where}/positives",
                                    f"{where}/checkpoint"))
@@ -571,3 +577,58 @@ def stream_framed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
                                     f"{where}/checkpoint"))
     return framed_stream.emitted(spark, f"{where}/records", f"{where}/state") \
         .select("conn_id", "record_no", "user_name", "text")
+
+
+# ---------------------------------------------------------------- live jobs that can take back
+
+def live_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job: raw messages to report tables, which replace those of the run before.
+
+    Rejected messages are stored with their reason.  SQL can read the current top terms as
+    ``live_rankings`` while the stream runs.  Called again, the job goes on with new messages."""
+    runs, stop_words = _runs(spark, data_dir), _stop_words(spark, data_dir)
+    where = job_location(spark, "live-feed", data_dir, runs, stop_words, _corpus(spark, data_dir))
+    messages, model = stream_table(spark, data_dir, "feed_messages"), _model(spark, data_dir)
+    _run_stream(ingest.start_quarantine(messages, f"{where}/quarantine", f"{where}/checkpoint-quarantine"))
+    counts = Ledger(spark, f"{where}/windows", tracked.WINDOW_COUNTS)
+    _run_stream(tracked.start(
+        changes.message_events(messages), runs, counts, lambda rp: tracked.report_entries(rp, stop_words, model),
+        f"{where}/checkpoint", after_batch=lambda: tracked.publish_rankings(counts, "live_rankings")))
+    parts = tracked.report_parts(counts.counts().checkpoint(), runs)
+    report.write_tables(spark, report.report_tables(parts, runs), runs, f"{where}/report")
+    return report.report_rows(parts, runs)
+
+
+def remove_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes down the posts that delete notices name: from the landed posts and the runs' window counts.
+
+    The stream remembers deleted ids, so that later deliveries stay out."""
+    runs = _runs(spark, data_dir)
+    where = job_location(spark, "takedowns", data_dir, runs)
+    counts, landed = Ledger(spark, f"{where}/windows", tracked.WINDOW_COUNTS), landed_posts(spark, data_dir)
+    _run_stream(tracked.start(
+        changes.message_events(stream_table(spark, data_dir, "feed_messages"), takedowns=True), runs, counts,
+        tracked.post_entries, f"{where}/checkpoint", landed=landed, compact_every=1))
+    landed.clear_replaced()  # the texts of deleted posts are gone from storage, too
+    of_kind = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).alias(kind)
+    return counts.counts().groupBy("run_id", "window_start").agg(of_kind("posts"), of_kind("removed"))
+
+
+def landed_posts(spark: SparkSession, data_dir: str) -> Ledger:
+    """The posts that remove_deleted_posts has landed and not taken down; ``n`` is 1 for each."""
+    where = job_location(spark, "takedowns", data_dir, _runs(spark, data_dir))
+    return Ledger(spark, f"{where}/posts", tracked.LANDED)
+
+
+def compacted_window_terms(spark: SparkSession, data_dir: str, compact_every: int = 2) -> DataFrame:
+    """Counts of every keyword and hashtag of the runs' windows, compacted while the posts are read.
+
+    Each file of the table of posts is a micro-batch.  Returns the entries left in storage."""
+    runs, stop_words = _runs(spark, data_dir), _stop_words(spark, data_dir)
+    where = job_location(spark, "window-terms", data_dir, runs, stop_words)
+    counts = Ledger(spark, f"{where}/windows", tracked.WINDOW_COUNTS)
+    _run_stream(tracked.start(
+        changes.post_events(stream_table(spark, data_dir, "feed_posts", 1)), runs, counts,
+        lambda rp: tracked.term_entries(rp, stop_words), f"{where}/checkpoint", compact_every=compact_every))
+    counts.compact_all()
+    return counts.entries()

@@ -54,17 +54,17 @@ def remove_stop_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     return tokens.join(stop_word_side(stop_words), "term", "left_anti")
 
 
-def run_keyword_tokens(rp: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Keyword tokens of each run's posts, stop words removed, with the window."""
+def run_keyword_tokens(rp: DataFrame, stop_words: DataFrame, *keep: str) -> DataFrame:
+    """Keyword tokens of each run's posts, stop words removed, with the window and columns to keep."""
     toks = with_tumbling_window(rp).select(
-        "run_id", "post_id", "window_start", "window_index",
+        "run_id", "post_id", "window_start", "window_index", *keep,
         F.explode(keyword_terms("text")).alias("term"))
     return remove_stop_words(toks, stop_words)
 
 
-def run_hashtag_tokens(rp: DataFrame) -> DataFrame:
+def run_hashtag_tokens(rp: DataFrame, *keep: str) -> DataFrame:
     return with_tumbling_window(rp).select(
-        "run_id", "post_id", "window_start", "window_index",
+        "run_id", "post_id", "window_start", "window_index", *keep,
         F.explode(hashtag_terms("text")).alias("term"))
 
 

@@ -98,12 +98,12 @@ def prefilter_posts(posts: DataFrame, summary, time_col: str = "ts") -> DataFram
 
 
 def run_post_rows(posts: DataFrame, runs: DataFrame, time_col: str = "ts",
-                  summary=None) -> DataFrame:
+                  summary=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Matching (run, post row) pairs before repeated deliveries are collapsed:
     word, language and (for event time) observation period checked.  Works on
-    batch and streaming posts alike."""
+    batch and streaming posts alike.  ``keep`` names further columns of the posts."""
     summary = summary or run_table_summary(runs)
-    pre = prefilter_posts(posts.select(*POST_COLUMNS), summary, time_col)
+    pre = prefilter_posts(posts.select(*POST_COLUMNS, *keep), summary, time_col)
     pairs = match_words(pre, runs.select(*RUN_COLUMNS, "languages", "pattern", "anchor"), summary)
     pairs = pairs.where(F.array_contains("languages", F.col("lang"))).drop("languages", "pattern",
                                                                           "anchor")

@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every feedlens job relies on: UTC wall clock for window labels, AQE so
 # shuffle partition counts and join strategies adapt to the data actually seen.
@@ -62,10 +63,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_location(spark: SparkSession, name: str, data_dir: str) -> str:
+def job_location(spark: SparkSession, name: str, data_dir: str, *settings: DataFrame) -> str:
     """Where a job keeps what it writes about the tables of ``data_dir``: the same folder at
-    every call, so that a stream resumes there and a report replaces the one before."""
-    return f"{shared_root(spark)}/feedlens/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    every call, so that a stream resumes there and a report replaces the one before.
+
+    What a stream has stored holds for the ``settings`` that it ran with (runs, stop words, lines
+    that a model was trained on).  With other rows in them it begins anew in another folder."""
+    key = data_dir.rstrip("/")
+    for rows in settings:
+        key += str(tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()))
+    return f"{shared_root(spark)}/feedlens/{name}-{hashlib.sha256(key.encode()).hexdigest()[:12]}"
 
 
 def new_location(spark: SparkSession, name: str) -> str:
