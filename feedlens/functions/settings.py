@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from .text import tracked_word, word_anchor, word_match_pattern
 
 _POSITIVE_INT = "^[0-9]+$"
+#: Start of the year 10000, in seconds since 1970.
+LAST_SECOND = 253_402_300_800
 
 
 def _positive_int(c: str):
@@ -27,6 +29,7 @@ def parse_run_settings(runs: DataFrame) -> DataFrame:
 
     problem: 'not_integer' when slide, window or count is not a positive integer;
     'slide_not_divisor' when the window is not a multiple of the slide;
+    'too_long' when the period ends after the year 9999;
     'empty_word' when nothing is left of the keyword.
     """
     langs = F.filter(F.transform(F.split(F.col("languages"), ",", -1), lambda x: F.trim(x)),
@@ -40,16 +43,19 @@ def parse_run_settings(runs: DataFrame) -> DataFrame:
         langs.alias("languages"),
         F.col("started_at").alias("observe_from"),
     )
-    span = F.col("window_s") * F.col("windows")
+    span = F.try_multiply("window_s", "windows")
+    end = F.try_add(F.unix_seconds(F.coalesce("observe_from", F.lit("1970-01-01").cast("timestamp"))), span)
+    fits = F.coalesce(end < LAST_SECOND, F.lit(False)) & (F.col("slide_s") < LAST_SECOND)
     problem = (
         F.when(F.col("slide_s").isNull() | F.col("window_s").isNull() | F.col("windows").isNull(),
                F.lit("not_integer"))
         .when(F.col("window_s") % F.col("slide_s") != 0, F.lit("slide_not_divisor"))
+        .when(~fits, F.lit("too_long"))
         .when(F.col("word") == "", F.lit("empty_word"))
     )
     return typed.select(
         "run_id", "word", "slide_s", "window_s", "windows", "languages", "observe_from",
-        F.when(span.isNotNull() & F.col("observe_from").isNotNull(),
+        F.when(fits & F.col("observe_from").isNotNull(),
                F.timestamp_add("SECOND", span, F.col("observe_from"))).alias("observe_to"),
         problem.alias("problem"),
     ).withColumn("valid", F.col("problem").isNull())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .functions.sizes import small_side
 from .functions.settings import parse_run_settings, valid_runs
 from .operators import sentiment, sketches, terms, tracking, volume
-from .plans import ingest, report, training
+from .plans import dropped, ingest, report, training
 from .sources import corpus, feed_json, framed
 from .session import apply_defaults, job_location
 from .sources.tables import FEED_POSTS, read_table, stream_table
@@ -40,6 +40,11 @@ def _run_posts(spark: SparkSession, data_dir: str, time_col: str = "ts") -> Data
     return tracking.run_posts(_posts(spark, data_dir), _runs(spark, data_dir), time_col)
 
 
+def _write_dropped(spark: SparkSession, data_dir: str, name: str, counts: DataFrame) -> None:
+    """Stores what a loading job leaves out, counted by reason."""
+    counts.write.mode("overwrite").parquet(f"{job_location(spark, name, data_dir)}/dropped_counts")
+
+
 # ---------------------------------------------------------------- settings and filters
 
 def validate_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +66,8 @@ def filter_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with an author and a text; how many lack which of them is stored in dropped_counts."""
+    _write_dropped(spark, data_dir, "incomplete-posts", incomplete_posts(spark, data_dir))
     return tracking.drop_incomplete_posts(_posts(spark, data_dir))
 
 
@@ -263,6 +270,8 @@ def _model(spark: SparkSession, data_dir: str):
 
 
 def load_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable lines of the corpus; the others are counted by reason in dropped_counts."""
+    _write_dropped(spark, data_dir, "labeled-corpus", corpus_rejects(spark, data_dir).where("reason != 'ok'"))
     return corpus.load_labeled_corpus(_corpus(spark, data_dir))
 
 
@@ -383,6 +392,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_json_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author and text of each message that has both; the others are counted by reason in dropped_counts."""
+    _write_dropped(spark, data_dir, "json-posts", unusable_messages(spark, data_dir).where("reason != 'kept'"))
     return feed_json.load_json_posts(_messages(spark, data_dir))
 
 
@@ -400,6 +411,15 @@ def quarantine_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each source the loading jobs keep and drop, by reason; dropped rows are stored."""
+    apply_defaults(spark)
+    source = lambda name: read_table(spark, data_dir, name)
+    items = [dropped.message_items(source("feed_messages")), dropped.post_items(source("feed_posts")),
+             dropped.corpus_items(source("corpus_lines")), dropped.piece_items(source("framed_chunks"))]
+    return dropped.store_items(items, f"{job_location(spark, 'dropped-rows', data_dir)}/items")
+
+
 def load_framed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_defaults(spark)
     return framed.load_framed_posts(read_table(spark, data_dir, "framed_chunks")) \
