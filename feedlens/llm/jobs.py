@@ -16,7 +16,13 @@ from . import (decontamination, language_id, near_duplicates, packing, quality,
 LEAST_QUALITY, LEAST_TOXICITY = 0.3, 0.5
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Texts can be long: Spark is to send Python workers a few megabytes at a time, not 10,000 texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -25,7 +25,7 @@ from .text_arrays import UNSPACED, Slice, Words, mix, slices, words
 
 PASSAGE_WORDS = 50
 #: Runs of words whose fingerprints one bucket holds, and that a task compares at a time.
-BUCKET_RUNS, PART_RUNS = 1 << 22, 1 << 22
+BUCKET_RUNS, PART_RUNS = 1 << 21, 1 << 20
 #: A part is closed from so many texts on, too.
 PART_TEXTS = 1 << 14
 
