@@ -32,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A text in a language that was not learned counts as the most similar learned one, and stays.
     """
+    jobs.bound_batches(spark)
     model = language_id.train_language_model(docs.where(samples.fold("doc_id", 4) != 2))
     found = language_id.predict_language(_whole(docs), model, text="doc.text", result="language")
     return found.where(F.col("language.lang_pred") != language_id.UNKNOWN).select("doc.*")
@@ -42,6 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Ids can be null or repeat, so rows are told apart by id and text; of equal rows one is kept.
     """
+    jobs.bound_batches(spark)
     row = F.xxhash64("doc_id", "text")
     named = docs.select(row.alias("row"), "doc_id", "text")
     rows = named.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).join(
@@ -66,6 +68,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenizes the documents and packs them into training sequences."""
+    jobs.bound_batches(spark)
     return packing.pack(packing.token_pieces(docs))
 
 
