@@ -279,23 +279,15 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         ["n_words", "n_removed", "text"])
 
 
-def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                      passage: int = PASSAGE_WORDS) -> DataFrame:
-    """Spans of words that also occur, as part of a passage, in a document with a smaller key.
-
-    Columns id, row and spans, with one row for each document that has any.  The key is a whole
-    number.  row tells documents apart that share a key: a fingerprint of the text, or 0
-    throughout if no key repeats.
-    """
+def _spans_of(texts: DataFrame, passage: int) -> DataFrame:
+    """Spans of words of each text (id, row, text) that a text with a smaller id holds too."""
     size = (passage + 1) // 2
-    rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where(
-        F.col("id").isNotNull() & (F.octet_length("text") >= 2 * passage - 1))
-    unique = rows.groupBy("id").count().where("count > 1").isEmpty()
-    rows = rows.select("id", (F.lit(0).cast("bigint") if unique else F.xxhash64("text")).alias("row"), "text")
-    letters = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    long = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= 2 * passage - 1)).select("id", "row", "text")
+    letters = long.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     bits = max(1, min(24, math.ceil(math.log2(max(1, letters / 6 / BUCKET_RUNS)))))
-    hits = _found(rows.mapInArrow(_blocks(bits, size), _PACKED), Index)
-    around = rows.join(hits, ["id", "row"]).select("id", "row", "text", "found")
+    hits = _found(long.mapInArrow(_blocks(bits, size), _PACKED), Index)
+    around = texts.join(hits.hint("merge"), ["id", "row"], "left").select(
+        "id", "row", F.when(F.col("found").isNotNull(), F.col("text")).alias("text"), "found")
     starts = _found(around.mapInArrow(_around(bits, size, passage), _PACKED), Passages)
     return starts.select("id", "row", _spans(passage)("found").alias("spans"))
 
@@ -305,16 +297,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", pas
     """Adds a struct ``result`` of n_words, n_removed and text: the words that stay, joined by spaces.
 
     Words are separated by ASCII white space and compared as they stand.  A word goes if a run
-    of ``passage`` words around it also starts in a document with a smaller key; what is left of
-    texts plays no part in this.  A null text has no words.  Rows with a null key lose nothing
-    and take nothing from others; rows that share a key take nothing from each other.
+    of ``passage`` words around it also starts in a document with a smaller key, a whole number;
+    what is left of texts plays no part in this.  A null text has no words.  Rows with a null key
+    lose nothing and take nothing from others; rows that share a key take nothing from each other.
     """
-    spans = repeated_passages(docs, key, text, passage)
-    whole = docs.select(F.struct("*").alias("doc"))
-    own = F.col("row").isin(0, F.xxhash64(f"doc.{text}"))
-    # The same kind of join at every size, so that memory does not depend on what repeats.
-    joined = whole.join(spans.hint("merge"), (F.col(f"doc.{key}").cast("bigint") == F.col("id")) & own, "left")
+    unique = docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").isEmpty()
+    # Tells texts apart that share a key.
+    row = F.lit(0).cast("bigint") if unique else F.xxhash64(text)
+    others = {c: f"_{i}" for i, c in enumerate(docs.columns) if c.lower() not in (key.lower(), text.lower(), result.lower())}
+    texts = docs.select(F.col(key).cast("bigint").alias("id"), row.alias("row"), F.col(text).alias("text"),
+                        *(F.col(c).alias(alias) for c, alias in others.items()))
+    # Both joins are of one kind and take in all texts, so Spark shuffles these once for both
+    # where there are no other columns.
+    joined = texts.join(_spans_of(texts, passage).hint("merge"), ["id", "row"], "left")
     without = F.arrow_udf(_without, "struct<n_words: bigint, n_removed: bigint, text: string>")
-    kept = joined.select("doc", without(f"doc.{text}", "spans").alias("kept"))
-    names = [c for c in docs.columns if c.lower() != result.lower()]
-    return kept.select(*(F.col("doc")[c].alias(c) for c in names), F.col("kept").alias(result))
+    own = {key.lower(): F.col("id").cast(docs.select(key).schema[0].dataType), text.lower(): F.col("text")}
+    return joined.select(*(own.get(c.lower(), F.col(others.get(c, "id"))).alias(c) for c in docs.columns
+                           if c.lower() != result.lower()), without("text", "spans").alias(result))
