@@ -215,7 +215,7 @@ def _found(requests: DataFrame, step: type) -> DataFrame:
 def _of_texts(found: Words, first: np.ndarray, part: Slice, batch: pa.RecordBatch, *columns: np.ndarray) -> Runs:
     """Runs of a slice, from their first words; the batch's first columns are id and row."""
     text, owner = np.unique(found.text[first], return_inverse=True)
-    names = np.stack([batch.column(i).to_numpy()[part.row + text] for i in (0, 1)], axis=1)
+    names = np.stack([batch.column(i).fill_null(0).to_numpy()[part.row + text] for i in (0, 1)], axis=1)
     return Runs(names, owner.astype(np.int32), *columns)
 
 
