@@ -45,7 +45,7 @@ def parse_run_settings(runs: DataFrame) -> DataFrame:
     )
     span = F.try_multiply("window_s", "windows")
     end = F.try_add(F.unix_seconds(F.coalesce("observe_from", F.lit("1970-01-01").cast("timestamp"))), span)
-    fits = F.coalesce(end < LAST_SECOND, F.lit(False)) & (F.col("slide_s") < LAST_SECOND)
+    fits = F.coalesce(end < LAST_SECOND, F.lit(False))
     problem = (
         F.when(F.col("slide_s").isNull() | F.col("window_s").isNull() | F.col("windows").isNull(),
                F.lit("not_integer"))
