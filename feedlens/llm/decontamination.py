@@ -103,14 +103,6 @@ def compile_patterns(texts: list[str], window: int) -> list[Patterns]:
     return [Patterns(np.concatenate(rows), np.concatenate(items)) for rows, items in by_length.values()]
 
 
-def _merge(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Joins overlapping spans: start and end of each, one after the other."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    new = np.r_[True, starts[1:] > ends[:-1]]
-    return np.column_stack([starts[new], ends[np.r_[new[1:], True]]]).ravel()
-
-
 def _search_slice(part: Slice, patterns: list[Patterns], ids: list[str | None],
                   before: list[dict | None]) -> list[dict]:
     """What each text of a slice holds, with what earlier blocks of items found in it."""

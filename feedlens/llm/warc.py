@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -117,8 +118,30 @@ def parse_records(file: io.BufferedIOBase) -> Iterator[tuple[dict[bytes, str], b
         yield headers, block, len(block) == size
 
 
+class _Unpacked(io.RawIOBase):
+    """What can be unpacked of a gzip file: it ends where the file is cut off or damaged."""
+
+    def __init__(self, content: bytes):
+        self.file = gzip.GzipFile(fileobj=io.BytesIO(content))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        try:
+            data = self.file.read1(len(buffer))
+        except (EOFError, OSError, zlib.error):
+            return 0
+        buffer[:len(data)] = data
+        return len(data)
+
+
+def _number(value: str | None) -> int | None:
+    return int(value) if value and value.isascii() and value.isdigit() and len(value) < 10 else None
+
+
 def _opened(content: bytes) -> io.BufferedIOBase:
-    return io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content)), 1 << 16) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
+    return io.BufferedReader(_Unpacked(content), 1 << 16) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
 
 
 def _reader(segments: bool):
@@ -136,8 +159,8 @@ def _reader(segments: bool):
                     total = headers.get(b"warc-segment-total-length")
                     rows.append((headers.get(b"warc-record-id"), headers.get(b"warc-type"),
                                  headers.get(b"warc-target-uri"), headers.get(b"warc-refers-to"), digest,
-                                 number and int(number), headers.get(b"warc-segment-origin-id"),
-                                 total and int(total), payload, whole and framed))
+                                 _number(number), headers.get(b"warc-segment-origin-id"),
+                                 _number(total), payload, whole and framed))
                     size += len(payload)
                     if size > 4 << 20:
                         yield _batch(rows)
