@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from .functions.sizes import small_side
 from .functions.settings import parse_run_settings, valid_runs
-from .operators import sentiment, sketches, terms, tracking, volume
+from .operators import bursts, phrases, reposts, sentiment, sketches, terms, tracking, trends, volume
 from .plans import dropped, ingest, report, training
 from .sources import corpus, feed_json, framed
 from .session import apply_defaults, job_location
 from .sources.tables import FEED_POSTS, read_table, stream_table
-from .streaming import changes, feed, framed_stream, live, tracked
+from .streaming import changes, feed, framed_stream, live, sessions, tracked
 from .streaming.ledger import Ledger
 
 
@@ -40,6 +40,11 @@ def _run_posts(spark: SparkSession, data_dir: str, time_col: str = "ts") -> Data
     return tracking.run_posts(_posts(spark, data_dir), _runs(spark, data_dir), time_col)
 
 
+def _first_run_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's posts, every post with the values of its first delivery."""
+    return tracking.run_posts(tracking.dedupe_posts(_posts(spark, data_dir)), _runs(spark, data_dir))
+
+
 def _write_dropped(spark: SparkSession, data_dir: str, name: str, counts: DataFrame) -> None:
     """Stores what a loading job leaves out, counted by reason."""
     counts.write.mode("overwrite").parquet(f"{job_location(spark, name, data_dir)}/dropped_counts")
@@ -116,6 +121,12 @@ def arrival_time_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.window_volume(_run_posts(spark, data_dir, time_col="received_at"))
 
 
+def volume_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a run's volume clearly exceeds its usual level."""
+    return bursts.volume_bursts(_first_run_posts(spark, data_dir).groupBy("run_id", "from_us", "window_us", "window_index")
+                                .agg(F.count(F.lit(1)).alias("posts")))
+
+
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets late rows aside with their delay, and counts them by hour of event time."""
     posts = _posts(spark, data_dir)
@@ -205,14 +216,22 @@ def related_hashtags_exact(spark: SparkSession, data_dir: str, rp=None) -> DataF
 
 def copied_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts that several of a run's posts share but for links, case and white space."""
-    first = tracking.dedupe_posts(_posts(spark, data_dir))
-    return terms.copied_texts(tracking.run_posts(first, _runs(spark, data_dir)))
+    return terms.copied_texts(_first_run_posts(spark, data_dir))
+
+
+def related_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-word phrases whose words belong together in a run's posts."""
+    return phrases.related_phrases(_first_run_posts(spark, data_dir), _stop_words(spark, data_dir))
+
+
+def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags that surge in the whole feed, hour by hour."""
+    return trends.trending_hashtags(tracking.dedupe_posts(_posts(spark, data_dir)))
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positive share of the posts with each of a run's top related hashtags."""
-    first = tracking.dedupe_posts(_posts(spark, data_dir))
-    rp = tracking.run_posts(first, _runs(spark, data_dir))
+    rp = _first_run_posts(spark, data_dir)
     top = related_hashtags(spark, data_dir, rp)
     return sentiment.hashtag_shares(sentiment.classify_run_posts(_model(spark, data_dir), rp), rp, top)
 
@@ -403,6 +422,11 @@ def unusable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
 
 
+def repost_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with the one that started it, how far it is from there and how far that one spread."""
+    return reposts.repost_trees(feed_json.first_reposts(_messages(spark, data_dir)))
+
+
 def quarantine_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes rejected messages with their reason, and counts each reason."""
     parsed = feed_json.parse_messages(_messages(spark, data_dir))
@@ -634,6 +658,18 @@ def remove_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.counts().groupBy("run_id", "window_start").agg(of_kind("posts"), of_kind("removed"))
 
 
+def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how often authors take part in the talk about a run's word.
+
+    Called again, the job goes on with new posts."""
+    runs = _runs(spark, data_dir)
+    where = job_location(spark, "author-sessions", data_dir, runs)
+    times = Ledger(spark, f"{where}/times", sessions.POST_TIMES)
+    _run_stream(sessions.start(changes.post_events(_stream_posts(spark, data_dir)), runs, times, f"{where}/sessions",
+                               f"{where}/checkpoint"))
+    return sessions.stored_sessions(spark, f"{where}/sessions")
+
+
 def landed_posts(spark: SparkSession, data_dir: str) -> Ledger:
     """The posts that remove_deleted_posts has landed and not taken down; ``n`` is 1 for each."""
     where = job_location(spark, "takedowns", data_dir, _runs(spark, data_dir))

@@ -9,7 +9,7 @@ is a small configuration table, broadcast after its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.sizes import small_side
@@ -195,11 +195,15 @@ def run_summary(runs: DataFrame, timeline: DataFrame, keywords: DataFrame,
                       for c in ["peak_window_posts", "peak_keyword", "peak_hashtag"]]))
 
 
+def copied_text(text: str) -> Column:
+    """A text without its links, letters lower-cased and white space made single spaces."""
+    return F.array_join(F.filter(whitespace_tokens(F.lower(text)), lambda p: ~p.rlike("^https?://")), " ")
+
+
 def copied_texts(run_posts_df: DataFrame) -> DataFrame:
     """(run_id, copied_text, posts, authors, first_post_id) for every text that at least two
     of a run's posts share, ignoring links, case and white space."""
-    pieces = F.filter(whitespace_tokens(F.lower("text")), lambda p: ~p.rlike("^https?://"))
-    return (run_posts_df.select("run_id", "post_id", "ts", "user_id", F.array_join(pieces, " ").alias("copied_text"))
+    return (run_posts_df.select("run_id", "post_id", "ts", "user_id", copied_text("text").alias("copied_text"))
             .groupBy("run_id", "copied_text")
             .agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors"),
                  F.min(F.struct("ts", "post_id")).alias("first"))
