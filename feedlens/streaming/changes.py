@@ -2,34 +2,24 @@
 
 Deliveries come in any order, and the first one (by arrival) decides a post's values.  When an
 earlier delivery is read later, or a takedown names the post, what was counted for it has to be
-withdrawn.  So for each post the stream keeps the first delivery read so far and whether the post
-was taken down, and hands on what changes: a row with ``n`` = -1 for the values that no longer
-hold and one with 1 for those that do.  Adding up ``n`` gives the same counts for any order of
-reading, any split into micro-batches and any stops.
+withdrawn.  So for each post the stream keeps its different deliveries and takedowns, each with the
+micro-batch that read it, and hands on what changes: a row with ``n`` = -1 for the values that no
+longer hold and one with 1 for those that do.  Adding up ``n`` gives the same counts for any order
+of reading, any split into micro-batches and any stops.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.tracking import POST_COLUMNS
 from ..sources import feed_json
 
-# In the order in which deliveries are compared; only messages have a seq.
-_DELIVERY = ("received_us bigint, seq bigint, ts_us bigint, user_id bigint, user_name string, lang string, "
-             "text string")
-
 
 def _delivery(seq: Column) -> Column:
-    values = F.struct(F.unix_micros("received_at").alias("received_us"), seq.cast("bigint").alias("seq"),
-                      F.unix_micros("ts").alias("ts_us"), "user_id", "user_name", "lang", "text")
-    return F.to_json(values, {"ignoreNullFields": "false"})
+    """A post's values in the order in which deliveries are compared; only messages have a seq."""
+    return F.struct("received_at", seq.cast("bigint").alias("seq"), "ts", "user_id", "user_name", "lang", "text")
 
 
 def post_events(posts: DataFrame) -> DataFrame:
@@ -49,34 +39,24 @@ def message_events(messages: DataFrame, takedowns: bool = False) -> DataFrame:
                          F.when(post, _delivery(F.col("seq"))).alias("delivery"))
 
 
-def _place(delivery: str) -> list:
-    """Sorts deliveries by their values, nulls first and strings by code point."""
-    return [(value is not None, value) for value in json.loads(delivery).values()]
-
-
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before, was_removed = state.get if state.exists else (None, False)
-    first, removed = before, was_removed
-    for batch in batches:
-        for delivery in batch["delivery"]:
-            if not isinstance(delivery, str):
-                removed = True
-            elif first is None or (delivery != first and _place(delivery) < _place(first)):
-                first = delivery
-    if (first, removed) == (before, was_removed):
-        return
-    state.update((first, removed))
-    rows = [(key[0], n, gone, values) for n, gone, values in ((-1, was_removed, before), (1, removed, first)) if values]
-    if rows:
-        yield pd.DataFrame(rows, columns=["post_id", "n", "removed", "delivery"])
-
-
 def post_changes(events: DataFrame) -> DataFrame:
-    """A stream of changes: post columns, seq, ``n`` (1 or -1) and whether the post is ``removed``."""
-    changes = events.groupBy("post_id").applyInPandasWithState(
-        _changes, "post_id bigint, n bigint, removed boolean, delivery string", "delivery string, removed boolean",
-        "append", GroupStateTimeout.NoTimeout)
-    d = F.from_json("delivery", _DELIVERY)
-    return changes.withColumn("d", d).select("*", "d.*").select(
-        *[c for c in POST_COLUMNS if c not in ("ts", "received_at")], F.timestamp_micros("ts_us").alias("ts"),
-        F.timestamp_micros("received_us").alias("received_at"), "seq", "n", "removed")
+    """A stream of changes: post columns, seq, ``n`` (1 or -1) and whether the post is ``removed``.
+
+    To be written in update mode."""
+    # Spark notes the time of a micro-batch before it runs, and takes the same one if it is repeated.
+    now = F.current_timestamp()
+    posts = events.withColumn("read_at", now).groupBy("post_id").agg(
+        F.collect_set(F.struct("read_at", "delivery")).alias("seen"))
+
+    def state(seen: Column) -> Column:
+        """The first delivery, and whether there is a takedown, which has none."""
+        deliveries = F.transform(seen, lambda event: event["delivery"])
+        return F.struct(F.array_min(deliveries).alias("delivery"),
+                        F.exists(deliveries, lambda delivery: delivery.isNull()).alias("removed"))
+
+    states = posts.select("post_id", state(F.filter("seen", lambda event: event["read_at"] != now)).alias("before"),
+                          state(F.col("seen")).alias("after"))
+    change = lambda n, name: F.struct(F.lit(n).cast("bigint").alias("n"), f"{name}.removed", f"{name}.delivery")
+    changes = states.where("before != after").select(
+        "post_id", F.inline(F.array(change(-1, "before"), change(1, "after")))).where("delivery IS NOT NULL")
+    return changes.select("*", "delivery.*").select(*POST_COLUMNS, "seq", "n", "removed")

@@ -51,7 +51,7 @@ def start(events: DataFrame, runs: DataFrame, times: Ledger, out: str, checkpoin
         if (batch_id + 1) % COMPACT_EVERY == 0:
             times.compact(batch_id)
 
-    return (post_changes(events).writeStream.outputMode("append").foreachBatch(update)
+    return (post_changes(events).writeStream.outputMode("update").foreachBatch(update)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 

@@ -75,7 +75,7 @@ def start(events: DataFrame, runs: DataFrame, counts: Ledger, entries, checkpoin
         if after_batch:
             after_batch()
 
-    return (post_changes(events).writeStream.outputMode("append").foreachBatch(add)
+    return (post_changes(events).writeStream.outputMode("update").foreachBatch(add)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 

@@ -7,7 +7,8 @@ import tempfile
 import pytest
 
 from feedlens import jobs
-from feedlens.sources.tables import FEED_POSTS, TRACKING_RUNS
+from feedlens.sources.tables import FEED_POSTS, TRACKING_RUNS, stream_table
+from feedlens.streaming import changes
 
 T0 = dt.datetime(2026, 3, 2, 12)
 at = lambda minute: T0 + dt.timedelta(minutes=minute)
@@ -36,3 +37,12 @@ def test_sessions(spark, seed):
         found = jobs.author_sessions(spark, folder)
     rows = [(r.user_id, r.session_start, r.session_end, r.posts) for r in found.collect()]
     assert set(rows) == WANT and len(rows) == len(WANT)
+
+
+def test_posts_are_followed_without_python(spark):
+    """Python, called for each post, takes minutes for what Spark itself does in seconds."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(POSTS, FEED_POSTS).write.parquet(f"{folder}/feed_posts.parquet")
+    stream = changes.post_changes(changes.post_events(stream_table(spark, folder, "feed_posts")))
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
