@@ -41,13 +41,12 @@ def start(events: DataFrame, runs: DataFrame, times: Ledger, out: str, checkpoin
 
     Posts without an author id belong to no session."""
     def update(batch: DataFrame, batch_id: int) -> None:
-        changes = run_changes(batch, runs).select(*AUTHOR, "ts", "n").persist()
+        changes = run_changes(batch, runs).select(*AUTHOR, "ts", "n").checkpoint()
         times.add(changes, batch_id)
         authors = changes.select(*AUTHOR).distinct()
         sessions = author_sessions(times.counts().join(authors, AUTHOR, "left_semi"))
         # An author without posts left gets an empty row, which replaces the sessions stored before.
         store.write_batch(authors.join(sessions, AUTHOR, "left"), out, batch_id)
-        changes.unpersist()
         if (batch_id + 1) % COMPACT_EVERY == 0:
             times.compact(batch_id)
 

@@ -65,7 +65,9 @@ def start(events: DataFrame, runs: DataFrame, counts: Ledger, entries, checkpoin
     micro-batch is stored."""
     def add(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        counts.add(entries(run_changes(batch, runs)), batch_id)
+        # Stored, as a plan that names a batch several times reads only the first from the cache, and
+        # would follow the posts anew for each kind of entry.
+        counts.add(entries(run_changes(batch, runs).checkpoint()), batch_id)
         if landed is not None:
             landed.add(batch.where("NOT removed"), batch_id)
         batch.unpersist()

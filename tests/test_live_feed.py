@@ -12,6 +12,7 @@ import pytest
 
 from feedlens import jobs
 from feedlens.sources.tables import CORPUS_LINES, FEED_MESSAGES, FEED_POSTS, FRAMED_CHUNKS, STOP_WORDS, TRACKING_RUNS
+from feedlens.streaming import tracked
 from feedlens.streaming.ledger import Ledger
 
 T0 = dt.datetime(2026, 3, 2, 12)
@@ -85,6 +86,16 @@ def test_deleted_posts_stay_out(spark, feed, seed):
         (1, "sky good #one #one", 1), (2, "SKY bad", 1), (5, "skyline", 1), (6, "the sky good", 1)]
 
 
+def test_entries_of_all_kinds_read_the_same_stored_changes(spark, feed, monkeypatch):
+    """Otherwise posts are followed and matched with the runs once more for every kind of entry."""
+    plans, entries = [], tracked.post_entries
+    monkeypatch.setattr(tracked, "post_entries", lambda changes: (
+        plans.append(changes._jdf.queryExecution().optimizedPlan().toString()), entries(changes))[1])
+    _deliver(spark, feed, range(5))
+    jobs.remove_deleted_posts(spark, feed)
+    assert plans and all("Join" not in plan for plan in plans)
+
+
 def test_streams_follow_the_settings(spark, feed):
     posts = [(1, T0, T0, 1, "ann", "en", "sky"), (2, T0, T0, 1, "ann", "en", "sea")]
     _table(spark, posts, FEED_POSTS, feed, "feed_posts")
