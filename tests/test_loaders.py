@@ -3,6 +3,7 @@
 import datetime as dt
 
 from feedlens.sources import corpus, feed_json, framed
+from feedlens.sources.tables import CORPUS_LINES, FEED_MESSAGES
 
 
 def test_json_messages(spark):
@@ -44,3 +45,12 @@ def test_corpus_lines(spark):
                        6: "ok", 7: "no_text", 8: "bad_label"}
     kept = sorted((r.line_no, r.label, r.text) for r in corpus.load_labeled_corpus(df).collect())
     assert kept == [(1, 1, '"a" b'), (6, 0, "text")]
+
+
+def test_a_filter_on_the_reason_does_not_repeat_the_parsing(spark):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower()
+    messages = feed_json.parse_messages(spark.createDataFrame([(1, dt.datetime(2026, 3, 2), "")], FEED_MESSAGES)).where("reason = 'post'")
+    # Once as the value of an object and once as that of an array.
+    assert plan(messages.select("post_id", "text")).count("parsejson") == 2
+    lines = corpus.load_labeled_corpus(spark.createDataFrame([(1, "")], CORPUS_LINES))
+    assert plan(lines).count("split(") <= 2
