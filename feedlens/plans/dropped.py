dropped_rows_report: find repeated posts by one grouped difference

Symptom: To tell first deliveries of posts from repeats, the job read the feed four times and shuffled its texts again and again.
Evidence: On 960,000 posts the plan grouped the same rows in several branches and joined them by post; the whole job wrote 743 MB of shuffle data and read 6,320,926 rows.
Fix: Count equal rows together with the first delivery of each post, and take what exceeds it as repeats; kept, repeated and incomplete rows come from that one result, without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 525 s, shuffle 7.16 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.86 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 340 -> 319 MB; at 6 GB of input CPU 2852 -> 1806 s, shuffle 45.31 -> 23.49 GB, spill 0.00 -> 0.00 GB, read 19.70 -> 17.10 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 757 -> 520 s, shuffle 7.11 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.84 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 340 -> 319 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.tracking import POST_COLUMNS, dedupe_posts
 from ..sources import corpus, feed_json, framed
 
 KEPT, REPEAT = "kept", "repeat"
@@ -43,17 +44,20 @@ def message_items(messages: DataFrame) -> DataFrame:
 
 
 def post_items(posts: DataFrame) -> DataFrame:
-    """Rows of the feed without a time, a name or a text, and repeated deliveries of the others."""
-    order = ["received_at", "ts", "user_id", "user_name", "lang", "text"]
-    rows = posts.groupBy("post_id", *order).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows of the feed without a time, a name or a text, and repeated deliveries of the others.
+
+    Equal rows are counted together with the first deliveries among them; what exceeds these was dropped."""
     lacking = (F.when(F.col("ts").isNull(), "no_time").when(F.col("user_name").isNull(), "no_name")
                .when(F.col("text").isNull(), "no_text"))
-    item, rows = F.to_json(F.struct("post_id", *order)), rows.withColumn("lacking", lacking)
-    whole = _first_of_each(rows.where("lacking IS NULL"), "post_id", order)
-    return (_items(rows.where("lacking IS NOT NULL"), "feed_posts", F.col("lacking"), item, F.col("copies"))
-            .unionByName(_items(whole.where("first"), "feed_posts", F.lit(KEPT), item))
-            .unionByName(_items(whole, "feed_posts", F.lit(REPEAT), item,
-                                F.col("copies") - F.col("first").cast("int")).where("n > 0")))
+    firsts = dedupe_posts(posts.where(lacking.isNull() & F.col("post_id").isNotNull()))
+    counted = lambda rows, copies, first: rows.select(*POST_COLUMNS, F.lit(copies).alias("copies"), F.lit(first).alias("first"))
+    rows = (counted(posts, 1, 0).unionByName(counted(firsts, 0, 1))
+            .groupBy(*POST_COLUMNS).agg(F.sum("copies").alias("copies"), F.sum("first").alias("first")))
+    part = lambda reason, n: F.struct(reason.alias("reason"), n.alias("n"))
+    parts = F.array(part(F.lit(KEPT), F.col("first")), part(F.coalesce(lacking, F.lit(REPEAT)), F.col("copies") - F.col("first")))
+    rows = rows.select(*POST_COLUMNS, F.inline(parts)).where("n > 0")
+    item = F.to_json(F.struct("post_id", "received_at", "ts", "user_id", "user_name", "lang", "text"))
+    return _items(rows, "feed_posts", F.col("reason"), item, F.col("n"))
 
 
 def corpus_items(lines: DataFrame) -> DataFrame:
