dropped_rows_report: parse raw messages once

Symptom: Every raw message was parsed as JSON three times: to store rejected ones, to find the first delivery of each post, and to match deliveries with it.
Evidence: Three stages scanned and parsed the table of messages, 510,000 rows for 170,000 messages.
Fix: Keep the parsed messages on the executors' disks while the job runs, and drop them once their rows are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 769 -> 525 s, shuffle 7.16 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.86 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 340 -> 319 MB; at 6 GB of input CPU 2852 -> 1806 s, shuffle 45.31 -> 23.49 GB, spill 0.00 -> 0.00 GB, read 19.70 -> 17.10 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 757 -> 520 s, shuffle 7.11 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.84 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 340 -> 319 MB.

@@ -9,6 +9,7 @@ place for the same tables: called again, a stream resumes and a report is replac
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -439,9 +440,13 @@ def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each source the loading jobs keep and drop, by reason; dropped rows are stored."""
     apply_defaults(spark)
     source = lambda name: read_table(spark, data_dir, name)
-    items = [dropped.message_items(source("feed_messages")), dropped.post_items(source("feed_posts")),
+    messages = dropped.parsed_messages(source("feed_messages")).persist(StorageLevel.DISK_ONLY)
+    messages.count()  # else the branches of the next plan start together, and each parses the messages
+    items = [dropped.message_items(messages), dropped.post_items(source("feed_posts")),
              dropped.corpus_items(source("corpus_lines")), dropped.piece_items(source("framed_chunks"))]
-    return dropped.store_items(items, f"{job_location(spark, 'dropped-rows', data_dir)}/items")
+    counts = dropped.store_items(items, f"{job_location(spark, 'dropped-rows', data_dir)}/items")
+    messages.unpersist()
+    return counts
 
 
 def load_framed_posts(spark: SparkSession, data_dir: str) -> DataFrame:

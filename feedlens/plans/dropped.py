@@ -34,9 +34,13 @@ def _first_of_each(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
         "place", "mark", "own", "least", "least_mark")
 
 
-def message_items(messages: DataFrame) -> DataFrame:
+def parsed_messages(messages: DataFrame) -> DataFrame:
+    """What ``message_items`` reads of raw messages, several times: to be kept meanwhile."""
+    return feed_json.parse_messages(messages).select("seq", "received_at", "payload", "reason", "post_id")
+
+
+def message_items(parsed: DataFrame) -> DataFrame:
     """Raw messages: rejected ones by reason, later deliveries of a post as repeats."""
-    parsed = feed_json.parse_messages(messages).select("seq", "received_at", "payload", "reason", "post_id")
     posts = _first_of_each(parsed.where("reason = 'post'"), "post_id", ["received_at", "seq"])
     item = F.to_json(F.struct("seq", "received_at", "payload"))
     return _items(parsed.where("reason != 'post'"), "feed_messages", F.col("reason"), item).unionByName(
