@@ -1,5 +1,6 @@
 """Streams equal batch results across several micro-batches and a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.settings import valid_runs
 from feedlens.operators import tracking, volume
 from feedlens.sources import framed
-from feedlens.sources.tables import read_table, stream_table
+from feedlens.sources.tables import FEED_POSTS, TRACKING_RUNS, read_table, stream_table
 from feedlens.streaming import framed_stream, live
 
 
@@ -52,6 +53,20 @@ def test_live_counts_equal_batch_after_restart(spark, sf001):
     assert {g for g in got if (g[0], g[1]) in {(t[0], t[1]) for t in tumbling}} >= tumbling
 
 
+def test_live_counts_read_each_post_once(spark, tmp_path):
+    at = dt.datetime(2026, 3, 2)
+    posts = [(1, at, at, 1, "ann", "en", "sky"), (1, at, at, 1, "ann", "en", "sky"), (2, at, at, 2, "", "en", "Sky!"),
+             (3, at, at, 2, "", "en", "sky"), (4, at, at, 3, None, "en", "sky"), (5, at, at, 3, "bo", None, "sky"),
+             (6, at, at, 3, "bo", "en", None), (7, None, at, 3, "bo", "en", "sky")]
+    spark.createDataFrame(posts, FEED_POSTS).coalesce(1).write.parquet(f"{tmp_path}/feed_posts.parquet")
+    runs = valid_runs(spark.createDataFrame([(1, "sky", "600", "600", "3", at, "en")], TRACKING_RUNS))
+    q = live.start_window_counts(spark, stream_table(spark, str(tmp_path), "feed_posts"), runs,
+                                 f"{tmp_path}/out", f"{tmp_path}/ck")
+    q.awaitTermination()
+    assert sum(p["numInputRows"] for p in q.recentProgress) == len(posts)
+    assert [(r["posts"], r["authors"]) for r in live.stored_window_counts(spark, f"{tmp_path}/out").collect()] == [(3, 2)]
+
+
 def test_framed_stream_equals_batch(spark, sf001):
     chunks = read_table(spark, sf001, "framed_chunks")
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
